@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
+from cairn.operators import approx as A
 from cairn.operators import joblog as J
+from cairn.plans.summary_table import merge_lines, read_summary
 from cairn.plans.io import output_dir, write_table
 from cairn.sources import joblog as L
 from cairn.tables import read_table
+from cairn.functions.time import DAY_MS, floor_to
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,3 +136,36 @@ def terminal_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.summary_by_project(_summary_from_lines(spark, tables_dir))
+
+
+def job_summary_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each UTC arrival day's lines into the summary table, oldest day first.
+
+    Each day is one batch read with a pushed-down arrival-time filter; merging a
+    day again (a rerun) rewrites only that day's change folder and changes
+    nothing. Late lines and redeliveries cannot roll a status back.
+    """
+    out = output_dir(spark, "job_summary_upsert", out_dir)
+    lines = _lines(spark, tables_dir)
+    day = floor_to(F.unix_millis("arrival_ts"), DAY_MS)
+    days = sorted(r[0] for r in lines.select(day.alias("d")).distinct().collect())
+    for d in days:
+        batch = lines.where((F.col("arrival_ts") >= F.timestamp_millis(F.lit(d)))
+                            & (F.col("arrival_ts") < F.timestamp_millis(F.lit(d + DAY_MS))))
+        merge_lines(out, batch, str(d))
+    return read_summary(spark, out)
+
+
+def _parsed_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.parse_lines(_lines(spark, tables_dir), keep=[]).select("job_id", "timestamp_ms")
+
+
+def approx_distinct_jobs_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct jobs logging per hour of event time (HLL sketches)."""
+    p = _parsed_keyed(spark, tables_dir).where(F.col("job_id").isNotNull() & F.col("timestamp_ms").isNotNull())
+    return A.approx_distinct_per_bucket(p, "timestamp_ms", "job_id", 3_600_000, "hour_start_ms", "approx_jobs")
+
+
+def approx_heavy_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs producing at least 1% of all log lines with a job id, and their line counts."""
+    return A.heavy_hitters(_parsed_keyed(spark, tables_dir), "job_id", 0.01, "lines")
