@@ -83,7 +83,7 @@ def latest_workflow_status(messages: DataFrame) -> DataFrame:
     return latest_by_key(workflow_status_events(messages))
 
 
-def _summary_aggregates() -> list[Column]:
+def summary_aggregates() -> list[Column]:
     return [
         F.min(F.when(is_create(), F.col("project_id"))).alias("project_id"),
         F.max(F.when(is_job_event(), F.struct(F.col("timestamp_ms"), F.col("job_status").alias("status"))))
@@ -103,7 +103,7 @@ def summary_state(messages: DataFrame) -> DataFrame:
     the same aggregates (see ``merge_summary_states``).
     """
     relevant = _keyed(messages).where(is_create() | is_job_event() | is_workflow_event())
-    return relevant.groupBy("job_id").agg(*_summary_aggregates())
+    return relevant.groupBy("job_id").agg(*summary_aggregates())
 
 
 def merge_summary_states(states: DataFrame) -> DataFrame:

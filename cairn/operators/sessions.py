@@ -45,11 +45,21 @@ def windowed_sessions(entries: DataFrame, duration_ms: int, period_ms: int,
     """One session row per (id, window) holding a start entry.
 
     Entries outside a window do not count for it, so a window's status need
-    not be the session's final one. One exchange on (id, window); the
-    aggregate is partial, so a hot session is reduced map-side.
+    not be the session's final one. Entries are first reduced to panes of
+    ``gcd(duration, period)`` per id (every aggregate here is mergeable), and
+    only pane rows fan out to the windows covering them: a busy session
+    costs one row per pane instead of ``duration / period`` rows per entry.
+    Both steps aggregate partially before their shuffle, so a hot session is
+    reduced map-side.
     """
-    w = assign_windows(entries.select(key, ts, status, start), ts, duration_ms, period_ms)
-    agg = w.groupBy(key, "window_start_ms", "window_end_ms").agg(*_session_aggs(ts, status, start))
+    from math import gcd
+    pane = gcd(duration_ms, period_ms)
+    panes = (entries.select(key, ts, status, start, floor_to(F.col(ts), pane).alias("_pane"))
+             .groupBy(key, "_pane").agg(*_session_aggs(ts, status, start)))
+    w = assign_windows(panes, "_pane", duration_ms, period_ms)
+    agg = w.groupBy(key, "window_start_ms", "window_end_ms").agg(
+        F.min("start_time").alias("start_time"), F.max("_last").alias("_last"),
+        F.max("_started").alias("_started"), F.sum("entries").alias("entries"))
     out = _finish(agg, [key, "window_start_ms", "window_end_ms"])
     cols = [key, "window_start_ms", "window_end_ms", "status", "start_time", "end_time"]
     return out.select(*cols, *(["entries"] if with_entries else []))

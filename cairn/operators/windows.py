@@ -41,22 +41,25 @@ def assign_windows(df: DataFrame, ts_col: str, duration_ms: int, period_ms: int,
                    start: str = "window_start_ms", end: str = "window_end_ms") -> DataFrame:
     """One row per input row and window containing its ``ts_col`` (epoch ms).
 
-    Adds ``start``/``end`` as epoch milliseconds.
+    Adds ``start``/``end`` as epoch milliseconds. Window starts are computed
+    on 64-bit integers: the latest start is ``t - pmod(t, period)`` and the
+    row is copied to the ``ceil(duration / period)`` starts before it that
+    still cover ``t``.
     """
     if duration_ms <= 0 or period_ms <= 0:
         raise ValueError("window duration and period must be positive")
+    latest = floor_to(F.col(ts_col), period_ms)
     if period_ms >= duration_ms:
-        # Tumbling of one period, with gaps when the period is longer.
-        s = floor_to(F.col(ts_col), period_ms)
-        out = df.withColumn(start, s).withColumn(end, s + F.lit(duration_ms))
+        # One window per row at most; rows in the gaps belong to none.
+        out = df.withColumn(start, latest).withColumn(end, latest + F.lit(duration_ms))
         if period_ms > duration_ms:
             out = out.where(F.col(ts_col) < F.col(end))
         return out
-    w = window_column(event_time(ts_col), duration_ms, period_ms)
-    return (df.withColumn("_w", w)
-            .withColumn(start, F.unix_millis(F.col("_w.start")))
-            .withColumn(end, F.unix_millis(F.col("_w.end")))
-            .drop("_w"))
+    copies = -(-duration_ms // period_ms)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), lambda k: latest - k * F.lit(period_ms))
+    return (df.withColumn(start, F.explode(starts))
+            .where(F.col(ts_col) < F.col(start) + F.lit(duration_ms))
+            .withColumn(end, F.col(start) + F.lit(duration_ms)))
 
 
 def window_points(points: DataFrame, duration_ms: int, period_ms: int,

@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 
 from cairn.operators import approx as A
 from cairn.operators import joblog as J
-from cairn.plans.summary_table import merge_lines, read_summary
+from cairn.plans.summary_table import merge_lines, merge_lines_by, read_summary
 from cairn.plans.io import output_dir, write_table
 from cairn.sources import joblog as L
 from cairn.tables import read_table
@@ -138,16 +138,23 @@ def summary_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.summary_by_project(_summary_from_lines(spark, tables_dir))
 
 
-def job_summary_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each UTC arrival day's lines into the summary table, oldest day first.
+def job_summary_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       day_by_day: bool = False) -> DataFrame:
+    """Merge each UTC arrival day's lines into the summary table.
 
-    Each day is one batch read with a pushed-down arrival-time filter; merging a
-    day again (a rerun) rewrites only that day's change folder and changes
-    nothing. Late lines and redeliveries cannot roll a status back.
+    The table keeps one change folder per arrival day. Pending days are
+    merged in one pass (each line tagged with its arrival day), which writes
+    exactly the folders a day-by-day run writes; ``day_by_day`` runs one job
+    per day, oldest first, as a daily schedule would. Merging a day again
+    replaces only that day's folder and changes nothing. Late lines and
+    redeliveries cannot roll a status back, since states only move forward.
     """
     out = output_dir(spark, "job_summary_upsert", out_dir)
     lines = _lines(spark, tables_dir)
     day = floor_to(F.unix_millis("arrival_ts"), DAY_MS)
+    if not day_by_day:
+        merge_lines_by(out, lines, day)
+        return read_summary(spark, out)
     days = sorted(r[0] for r in lines.select(day.alias("d")).distinct().collect())
     for d in days:
         batch = lines.where((F.col("arrival_ts") >= F.timestamp_millis(F.lit(d)))
