@@ -156,3 +156,28 @@ def test_widen_union(spark):
         "record_type string, left struct<left_value:int>, right struct<right_value:int>")
     got = sorted(((r.left.left_value, r.right.right_value) for r in R.widen_union(df).collect()), key=str)
     assert got == sorted([(3, -1), (-1, 11), (None, -1)], key=str)
+
+
+def test_split_then_cogroup_equals_single_aggregate(spark, sf001):
+    from cairn.operators.keyed import cogroup_first, latest_by_key
+    msgs_df = spark.read.parquet(f"{sf001}/job_messages.parquet")
+    split = J.split_job_log(msgs_df)
+    job = latest_by_key(split.where("output = 'job'").select("job_id", "timestamp_ms", "status"))
+    wf = latest_by_key(split.where("output = 'workflow'").select("job_id", "timestamp_ms", "status"))
+    created = split.where("output = 'create'").select("job_id", "project_id")
+    grouped = cogroup_first({"create": created.where("project_id IS NOT NULL"),
+                             "job_status": job, "workflow_status": wf,
+                             "seen": created.select("job_id", F.lit(1).alias("x"))}, "job_id")
+    via_cogroup = grouped.select(
+        F.col("create.project_id").alias("project_id"), "job_id", F.lit(None).cast("string").alias("job_name"),
+        F.col("job_status").cast(J.STATUS).alias("job_status"),
+        F.col("workflow_status").cast(J.STATUS).alias("workflow_status"))
+    direct = J.job_summary(msgs_df)
+    assert via_cogroup.exceptAll(direct).count() == 0 and direct.exceptAll(via_cogroup).count() == 0
+
+
+def test_key_by_whole_record(spark):
+    from cairn.operators.keyed import key_by
+    df = spark.createDataFrame([(1,), (1,), (2,)], "left_value int")
+    got = sorted((r.key.left_value, r["count"]) for r in key_by(df).groupBy("key").count().collect())
+    assert got == [(1, 2), (2, 1)]
