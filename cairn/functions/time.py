@@ -32,6 +32,15 @@ def ms_to_ts(ms: Column) -> Column:
 
 
 def iso_ms(ms: Column) -> Column:
-    """Epoch milliseconds as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(F.timestamp_millis(ms), F.current_timezone()),
-                         ISO_MS_FORMAT)
+    """Epoch milliseconds as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, whatever the session zone.
+
+    Built from integer arithmetic (a date plus the milliseconds of its day),
+    so no time-zone rules or daylight-saving gaps are involved.
+    """
+    day_ms = F.pmod(ms, F.lit(DAY_MS))
+    days = ((ms - day_ms) / F.lit(DAY_MS)).cast("int")
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")
+    clock = F.format_string("%02d:%02d:%02d.%03d", (day_ms / HOUR_MS).cast("int"),
+                            (F.pmod(day_ms, F.lit(HOUR_MS)) / 60_000).cast("int"),
+                            (F.pmod(day_ms, F.lit(60_000)) / 1000).cast("int"), F.pmod(day_ms, F.lit(1000)))
+    return F.concat(date, F.lit("T"), clock, F.lit("Z"))

@@ -181,3 +181,16 @@ def test_key_by_whole_record(spark):
     df = spark.createDataFrame([(1,), (1,), (2,)], "left_value int")
     got = sorted((r.key.left_value, r["count"]) for r in key_by(df).groupBy("key").count().collect())
     assert got == [(1, 2), (2, 1)]
+
+
+def test_report_times_ignore_session_zone(spark):
+    from cairn.functions.time import iso_ms
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:30Z on 2026-03-08 is a wall-clock time that does not exist in Los Angeles.
+        df = spark.createDataFrame([(1772937000000,), (-1,), (0,)], "ms long")
+        got = [r.s for r in df.select(iso_ms(F.col("ms")).alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == ["2026-03-08T02:30:00.000Z", "1969-12-31T23:59:59.999Z", "1970-01-01T00:00:00.000Z"]
