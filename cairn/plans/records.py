@@ -131,3 +131,16 @@ def job_summary_from_avro(spark: SparkSession, tables_dir: str, out_dir: str | N
     _write_failed(spark, files, ["records.jobs.JobLogMessage"], out)
     msgs = AV.decode_files(files, SC.AVRO_JOB_LOG_MESSAGE)
     return J.job_summary(msgs)
+
+
+def avro_schema_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per writer schema: files, files that fail to decode, and records in the good ones.
+
+    Unreadable headers count under a null schema. Useful before changing a
+    reader schema: it shows which record types exist and how many are damaged.
+    """
+    inv = AV.inventory(_files(spark, tables_dir))
+    return inv.groupBy("schema_name").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(~F.col("ok"), 1)).alias("failed_files"),
+        F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"))

@@ -147,3 +147,14 @@ def test_union_scan_and_merge(spark, sf001):
     assert sorted(merged) == sorted(want) and want
     scan = P.avro_union_scan(spark, sf001).collect()
     assert len(scan) == len(want)
+
+
+def test_schema_census_adds_up(spark, sf001):
+    files = duckdb.sql(f"SELECT file_id, content FROM '{sf001}/avro_files.parquet'").fetchall()
+    want = {}
+    for _, c in files:
+        label, _, ok, n = C.inspect_container(bytes(c))
+        f, bad, recs = want.get(label, (0, 0, 0))
+        want[label] = (f + 1, bad + (not ok), recs + (n or 0))
+    got = {r.schema_name: (r.files, r.failed_files, r.records) for r in P.avro_schema_census(spark, sf001).collect()}
+    assert got == want
