@@ -22,7 +22,7 @@ from cairn.sources.avro import codec as C
 from cairn.sources.avro.writer import register, write_avro
 
 __all__ = ["spark_type", "decode_files", "inventory", "failed_files", "union_scan", "avro_json",
-           "read_files", "write_avro", "register", "generic_scan"]
+           "read_files", "write_avro", "register", "generic_scan", "writer_schemas", "scan_by_writer_schema"]
 
 OUT_BATCH = 4096
 
@@ -98,9 +98,12 @@ def _resolve(reader: C.Schema):
 
 
 def decode_files(files: DataFrame, reader_schema: str, accept: list[str] | None = None,
-                 id_col: str = "file_id", with_index: bool = False) -> DataFrame:
+                 id_col: str = "file_id", with_index: bool = False,
+                 writer_schema_text: str | None = None) -> DataFrame:
     """The records of every file whose writer schema is ``accept`` (default: the
-    reader record's full name), read with ``reader_schema``.
+    reader record's full name), read with ``reader_schema``. With
+    ``writer_schema_text`` only files whose header holds exactly that schema
+    text are read.
 
     Columns: ``id_col``, optionally ``record_index``, then the reader's fields.
     """
@@ -120,7 +123,8 @@ def decode_files(files: DataFrame, reader_schema: str, accept: list[str] | None
                 label = C.schema_label(C.parse_schema(header.schema_json))
             except Exception:
                 continue
-            if label not in accepted:
+            if label not in accepted or (writer_schema_text is not None
+                                         and header.schema_json != writer_schema_text):
                 continue
             got = _decoded(content)
             if got is None:
@@ -344,3 +348,51 @@ def generic_scan(files: DataFrame, id_col: str = "file_id") -> DataFrame:
 
     ship_package(files.sparkSession)
     return files.select(id_col, "content").mapInArrow(run, schema)
+
+
+WRITER_SCHEMAS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("schema_name", T.StringType()),
+    T.StructField("schema_json", T.StringType()),
+])
+
+
+def writer_schemas(files: DataFrame, id_col: str = "file_id") -> DataFrame:
+    """(file id, schema label, schema JSON) from each readable header (headers only)."""
+    schema = T.StructType([T.StructField(id_col, files.schema[id_col].dataType)] + WRITER_SCHEMAS.fields[1:])
+    arrow = _arrow_schema(schema)
+
+    def run(batches):
+        rows = []
+        for fid, content in _file_batches(batches, id_col):
+            try:
+                header = C.read_header(bytes(content))
+                label = C.schema_label(C.parse_schema(header.schema_json))
+            except Exception:
+                continue
+            rows.append({id_col: fid, "schema_name": label, "schema_json": header.schema_json})
+        yield from _chunks(rows, arrow)
+
+    ship_package(files.sparkSession)
+    return files.select(id_col, "content").mapInArrow(run, schema)
+
+
+def scan_by_writer_schema(files: DataFrame, id_col: str = "file_id") -> dict[str, DataFrame]:
+    """Typed tables, one per distinct record writer schema: label → DataFrame.
+
+    Only the distinct schema texts reach the Spark driver (a handful of
+    strings); each group of files is then decoded with its own schema as the
+    reader. Union-schema files are left to ``union_scan``/``generic_scan``.
+    When two schema texts share a label, the later ones get ``#2``, ``#3``.
+    """
+    distinct = (writer_schemas(files, id_col).select("schema_name", "schema_json").distinct()
+                .orderBy("schema_name", "schema_json").collect())
+    out: dict[str, DataFrame] = {}
+    for row in distinct:
+        parsed = C.parse_schema(row.schema_json)
+        if parsed.type != "record":
+            continue
+        name = row.schema_name if row.schema_name not in out else f"{row.schema_name}#{len(out) + 1}"
+        out[name] = decode_files(files, row.schema_json, [row.schema_name], id_col,
+                                 writer_schema_text=row.schema_json)
+    return out

@@ -158,3 +158,14 @@ def test_schema_census_adds_up(spark, sf001):
         want[label] = (f + 1, bad + (not ok), recs + (n or 0))
     got = {r.schema_name: (r.files, r.failed_files, r.records) for r in P.avro_schema_census(spark, sf001).collect()}
     assert got == want
+
+
+def test_scan_by_writer_schema_is_typed(spark, sf001):
+    tables = AV.scan_by_writer_schema(P._files(spark, sf001))
+    assert set(tables) == {"records.Left", "records.Right", "records.LeftAndRight", "records.jobs.JobLogMessage"}
+    lr = tables["records.LeftAndRight"]
+    assert lr.schema["left"].dataType.simpleString() == "struct<left_value:int>"
+    inv = {r.file_id: r for r in P.avro_file_inventory(spark, sf001).collect()}
+    for label, df in tables.items():
+        want = sum(r.records for r in inv.values() if r.ok and r.schema_name == label)
+        assert df.count() == want
