@@ -73,23 +73,35 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``cairn`` importable in Python workers (for mapInArrow and data sources).
 
-    Zips the installed package once per SparkContext and adds it with
-    ``addPyFile``, as ``--py-files`` would. Harmless when workers already
-    have the package installed.
+    Zips the package once per SparkContext into the shared checkpoint folder
+    and adds it with ``addPyFile``, as ``--py-files`` would. Harmless when
+    workers already have the package installed.
     """
     sc = spark.sparkContext
     key = id(sc._jsc) if getattr(sc, "_jsc", None) is not None else id(sc)
     if key in _SHIPPED:
         return
+    import io
     import zipfile
     import cairn
+    from pyarrow import fs as pafs
     pkg_dir = os.path.dirname(os.path.abspath(cairn.__file__))
-    zip_path = os.path.join(tempfile.mkdtemp(prefix="cairn-py-"), "cairn.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+    folder = new_work_dir(spark, "cairn-py")
+    target = f"{folder}/cairn.zip"
+    if target.startswith("file:"):
+        filesystem, inner = pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
+    elif "://" in target:
+        filesystem, inner = pafs.FileSystem.from_uri(target)
+    else:
+        filesystem, inner = pafs.LocalFileSystem(), target
+    with filesystem.open_output_stream(inner) as out:
+        out.write(data.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(key)
