@@ -16,7 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 
 def _fs(path: str):
@@ -36,7 +36,7 @@ class FileWritten(WriterCommitMessage):
     records: int
 
 
-class AvroWriter(DataSourceWriter):
+class AvroWriter(DataSourceArrowWriter):
     def __init__(self, options: dict, overwrite: bool):
         self.path = options["path"].rstrip("/")
         self.schema_json = options["avroschema"]
@@ -58,8 +58,9 @@ class AvroWriter(DataSourceWriter):
         temp = f"{temp_dir}/part-{part:05d}-{attempt}-{uuid.uuid4().hex[:8]}.avro"
         with filesystem.open_output_stream(temp) as out:
             w = ContainerWriter(out, self.schema_json, self.codec, self.block)
-            for row in iterator:
-                w.write(row.asDict(recursive=True))
+            for batch in iterator:
+                for record in batch.to_pylist():
+                    w.write(record)
             w.close()
         return FileWritten(temp, f"part-{part:05d}-{self.job}.avro", w.count)
 
