@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
-# The report's timestamp format: UTC, millisecond digits, letters T and Z.
-ISO_MS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-
 
 def floor_to(ms: Column, size_ms: int) -> Column:
     """Start of the size-aligned bucket holding ``ms`` (buckets from the epoch)."""
@@ -26,11 +23,6 @@ def ts_to_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-def ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp (event time)."""
-    return F.timestamp_millis(ms)
-
-
 def iso_ms(ms: Column) -> Column:
     """Epoch milliseconds as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, whatever the session zone.
 

@@ -177,14 +177,6 @@ def failed_files(files: DataFrame, schema_names: list[str] | None = None, id_col
     return inv.select(id_col, "schema_name", "codec")
 
 
-UNION_SCAN = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("record_type", T.StringType()),
-    T.StructField("left_value", T.IntegerType()),
-    T.StructField("right_value", T.IntegerType()),
-])
-
-
 def union_scan(files: DataFrame, types: dict[str, str], id_col: str = "file_id") -> DataFrame:
     """Records of files whose writer schema is one of ``types`` (full name → the
     value field) or a union of them; each row keeps its record's own type name.
@@ -300,11 +292,6 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.xxhash64("path").alias("file_id"), "path", "content")
 
 
-def schemas_of(files: DataFrame, id_col: str = "file_id") -> DataFrame:
-    """Distinct writer schema labels with their file counts (header-only)."""
-    return inventory(files, id_col).groupBy("schema_name").agg(F.count(F.lit(1)).alias("files"))
-
-
 def generic_scan(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """Each file read with the schema in its own header, as one table.
 

@@ -194,3 +194,14 @@ def test_report_times_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == ["2026-03-08T02:30:00.000Z", "1969-12-31T23:59:59.999Z", "1970-01-01T00:00:00.000Z"]
+
+
+def test_window_points_from_a_list(spark, tmp_path):
+    from cairn.plans.sessions import window_points_from_list
+    from cairn.sources.avro import decode_files, read_files
+    from cairn.schemas import AVRO_WINDOW_POINTS
+    out = str(tmp_path / "wp")
+    got = window_points_from_list(spark, [T0, T0 + H, T0 + 2 * H], out)
+    assert got.count() == 4
+    written = decode_files(read_files(spark, out), AVRO_WINDOW_POINTS).orderBy("max_timestamp").collect()
+    assert [(r.max_timestamp, r.timestamps) for r in written][1] == (1426327199999, [T0, T0 + H])
