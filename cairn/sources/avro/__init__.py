@@ -22,7 +22,8 @@ from cairn.sources.avro import codec as C
 from cairn.sources.avro.writer import register, write_avro
 
 __all__ = ["spark_type", "decode_files", "inventory", "failed_files", "union_scan", "avro_json",
-           "read_files", "write_avro", "register", "generic_scan", "writer_schemas", "scan_by_writer_schema"]
+           "read_files", "write_avro", "register", "generic_scan", "writer_schemas", "scan_by_writer_schema",
+           "read_avro"]
 
 OUT_BATCH = 4096
 
@@ -383,3 +384,15 @@ def scan_by_writer_schema(files: DataFrame, id_col: str = "file_id") -> dict[str
         out[name] = decode_files(files, row.schema_json, [row.schema_name], id_col,
                                  writer_schema_text=row.schema_json)
     return out
+
+
+def read_avro(spark: SparkSession, path: str, reader_schema: str, split_bytes: int = 128 << 20) -> DataFrame:
+    """Avro files under ``path`` read with ``reader_schema``, split into byte ranges.
+
+    Unlike ``read_files`` + ``decode_files`` (one task per whole file, and a
+    damaged file yields nothing), large files are decoded by many tasks and a
+    damaged block fails the read.
+    """
+    register(spark)
+    return (spark.read.format("cairn_avro").option("avroschema", reader_schema)
+            .option("splitbytes", str(split_bytes)).load(path))

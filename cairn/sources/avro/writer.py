@@ -1,4 +1,5 @@
-"""The ``cairn_avro`` Python data source: write DataFrames as Avro containers.
+"""The ``cairn_avro`` Python data source: write DataFrames as Avro containers
+(and read them back in byte-range splits, see ``reader``).
 
 Each task writes one container file under ``<path>/_temporary/<job>/`` and
 reports it in its commit message; the job commit (on the Spark driver) moves
@@ -94,6 +95,15 @@ class AvroDataSource(DataSource):
     def name(cls):
         return "cairn_avro"
 
+    def schema(self):
+        from cairn.sources.avro import codec as C
+        from cairn.sources.avro import spark_type
+        return spark_type(C.parse_schema(self.options["avroschema"]))
+
+    def reader(self, schema):
+        from cairn.sources.avro.reader import AvroReader
+        return AvroReader(dict(self.options))
+
     def writer(self, schema, overwrite):
         return AvroWriter(dict(self.options), overwrite)
 

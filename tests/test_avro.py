@@ -169,3 +169,27 @@ def test_scan_by_writer_schema_is_typed(spark, sf001):
     for label, df in tables.items():
         want = sum(r.records for r in inv.values() if r.ok and r.schema_name == label)
         assert df.count() == want
+
+
+@pytest.mark.parametrize("split", [64, 200, 1 << 20])
+def test_split_reader_reads_every_block_once(spark, tmp_path, split):
+    folder = str(tmp_path / "many")
+    os.makedirs(folder)
+    values = list(range(-500, 1500))
+    for name, codec in (("a.avro", "deflate"), ("b.avro", "null")):
+        with open(os.path.join(folder, name), "wb") as out:
+            w = C.ContainerWriter(out, SC.AVRO_LEFT, codec, block_records=37)
+            for v in values:
+                w.write({"left_value": v})
+            w.close()
+    df = AV.read_avro(spark, folder, SC.AVRO_LEFT, split_bytes=split)
+    assert df.rdd.getNumPartitions() >= (2 if split < 1000 else 1)
+    assert sorted(r.left_value for r in df.collect()) == sorted(values * 2)
+
+
+def test_split_reader_on_round_trip_output(spark, sf001, tmp_path):
+    out = str(tmp_path / "rt")
+    P.avro_round_trip(spark, sf001, out)
+    back = AV.read_avro(spark, f"{out}/files", SC.AVRO_LEFT, split_bytes=512)
+    want = spark.read.parquet(f"{sf001}/left_records.parquet")
+    assert sorted(r.left_value for r in back.collect()) == sorted(r.left_value for r in want.collect())
