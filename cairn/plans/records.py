@@ -95,7 +95,7 @@ def avro_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write left_records as Left containers, then read the files back."""
     out = output_dir(spark, "avro_round_trip", out_dir)
     AV.write_avro(read_table(spark, tables_dir, "left_records"), f"{out}/files", SC.AVRO_LEFT, codec)
-    return AV.decode_files(AV.read_files(spark, f"{out}/files"), SC.AVRO_LEFT).select("left_value")
+    return AV.read_avro(spark, f"{out}/files", SC.AVRO_LEFT)
 
 
 def union_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -110,8 +110,7 @@ def union_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                            F.struct("right_value").alias("right"))
     wide = R.widen_union(mixed)
     AV.write_avro(wide, f"{out}/merged", SC.AVRO_LEFT_AND_RIGHT, files=files_out)
-    back = AV.decode_files(AV.read_files(spark, f"{out}/merged"), SC.AVRO_LEFT_AND_RIGHT)
-    return back.select("left", "right")
+    return AV.read_avro(spark, f"{out}/merged", SC.AVRO_LEFT_AND_RIGHT)
 
 
 def sum_by_record_avro(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +120,7 @@ def sum_by_record_avro(spark: SparkSession, tables_dir: str, out_dir: str | None
     _write_failed(spark, files, [LEFT], out)
     sums = R.sum_by_record(AV.decode_files(files, SC.AVRO_LEFT).select("left_value"))
     AV.write_avro(sums, f"{out}/sums", SC.AVRO_SUM)
-    return AV.decode_files(AV.read_files(spark, f"{out}/sums"), SC.AVRO_SUM).select("left_value", "total")
+    return AV.read_avro(spark, f"{out}/sums", SC.AVRO_SUM)
 
 
 def job_summary_from_avro(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
