@@ -12,7 +12,6 @@ a rerun never leaves a partial file and gives the same result.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.session import ship_package
+from cairn.sources.storage import filesystem_for
 
 _URI = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/]*)(/.*)?$"
 
@@ -103,10 +103,11 @@ RESULT = T.StructType([
 
 
 def local_target(dest_uri: str, dest_root: str | None) -> str:
-    """The local file a destination URI is written to.
+    """Where a destination URI is written.
 
-    ``file:///a/b`` is ``/a/b``; with ``dest_root`` the same path is placed
-    under that folder (a staging mount for the destination tree).
+    ``file:///a/b`` is ``/a/b``; with ``dest_root`` (a local folder or a
+    shared-storage URI) the same path is placed under that root, a staging
+    mount for the destination tree.
     """
     path = dest_uri
     if path.startswith("file://"):
@@ -114,17 +115,20 @@ def local_target(dest_uri: str, dest_root: str | None) -> str:
     elif path.startswith("file:"):
         path = path[len("file:"):]
     if dest_root:
-        return os.path.join(dest_root, path.lstrip("/"))
+        return dest_root.rstrip("/") + "/" + path.lstrip("/")
     return path
 
 
 def _same_bytes(target: str, content: bytes) -> bool:
+    from pyarrow import fs as pafs
+    filesystem, path = filesystem_for(target)
     try:
-        if os.path.getsize(target) != len(content):
+        info = filesystem.get_file_info(path)
+        if info.type != pafs.FileType.File or info.size != len(content):
             return False
         h = hashlib.md5()
-        with open(target, "rb") as f:
-            for chunk in iter(lambda: f.read(1 << 20), b""):
+        with filesystem.open_input_stream(path) as f:
+            while chunk := f.read(1 << 20):
                 h.update(chunk)
         return h.digest() == hashlib.md5(content).digest()
     except OSError:
@@ -132,17 +136,20 @@ def _same_bytes(target: str, content: bytes) -> bool:
 
 
 def write_atomically(target: str, content: bytes) -> None:
-    """Write under a unique temporary name in the target folder, then rename."""
-    folder = os.path.dirname(target)
-    os.makedirs(folder, exist_ok=True)
-    temp = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.part")
+    """Write under a unique temporary name beside the target, then move it into place."""
+    filesystem, path = filesystem_for(target)
+    folder, name = path.rsplit("/", 1) if "/" in path else (".", path)
+    filesystem.create_dir(folder, recursive=True)
+    temp = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
     try:
-        with open(temp, "wb") as f:
+        with filesystem.open_output_stream(temp) as f:
             f.write(content)
-        os.replace(temp, target)
+        filesystem.move(temp, path)
     except BaseException:
-        if os.path.exists(temp):
-            os.remove(temp)
+        try:
+            filesystem.delete_file(temp)
+        except OSError:
+            pass
         raise
 
 

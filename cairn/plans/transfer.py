@@ -46,8 +46,6 @@ def run_transfer(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     req, remote = _inputs(spark, tables_dir)
     out = output_dir(spark, "bulk_transfer", out_dir)
     dest_root = dest_root or f"{out}/dest"
-    if dest_root.startswith("file:"):
-        dest_root = "/" + dest_root[len("file:"):].lstrip("/")
     manifest = X.transfer_manifest(X.file_listing(req, remote), req)
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
     manifest = spark.read.parquet(f"{out}/manifest")

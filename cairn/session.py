@@ -84,7 +84,6 @@ def ship_package(spark: SparkSession) -> None:
     import io
     import zipfile
     import cairn
-    from pyarrow import fs as pafs
     pkg_dir = os.path.dirname(os.path.abspath(cairn.__file__))
     data = io.BytesIO()
     with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -95,12 +94,8 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     folder = new_work_dir(spark, "cairn-py")
     target = f"{folder}/cairn.zip"
-    if target.startswith("file:"):
-        filesystem, inner = pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
-    elif "://" in target:
-        filesystem, inner = pafs.FileSystem.from_uri(target)
-    else:
-        filesystem, inner = pafs.LocalFileSystem(), target
+    from cairn.sources.storage import filesystem_for
+    filesystem, inner = filesystem_for(target)
     with filesystem.open_output_stream(inner) as out:
         out.write(data.getvalue())
     sc.addPyFile(target)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql.datasource import DataSourceReader, InputPartition
 
 from cairn.sources.avro import codec as C
+from cairn.sources.storage import filesystem_for
 
 
 @dataclass
@@ -25,14 +26,9 @@ class FileRange(InputPartition):
     size: int
 
 
-def _fs(path: str):
-    from cairn.sources.avro.writer import _fs as fs
-    return fs(path)
-
-
 def list_ranges(path: str, split_bytes: int) -> list[FileRange]:
     from pyarrow import fs as pafs
-    filesystem, root = _fs(path)
+    filesystem, root = filesystem_for(path)
     info = filesystem.get_file_info(root)
     if info.type == pafs.FileType.Directory:
         infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
@@ -108,7 +104,7 @@ def read_range(part: FileRange, reader_schema: C.Schema):
     A block belongs to the range holding the start of the sync marker that
     precedes it (the header's marker for the first block).
     """
-    filesystem, inner = _fs(part.path)
+    filesystem, inner = filesystem_for(part.path)
     with filesystem.open_input_file(inner) as f:
         n = min(part.size, 1 << 16)
         while True:

@@ -19,15 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-
-def _fs(path: str):
-    from pyarrow import fs as pafs
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    return filesystem, inner
+from cairn.sources.storage import filesystem_for
 
 
 @dataclass
@@ -53,7 +45,7 @@ class AvroWriter(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
-        filesystem, root = _fs(self.path)
+        filesystem, root = filesystem_for(self.path)
         temp_dir = f"{root}/_temporary/{self.job}"
         filesystem.create_dir(temp_dir, recursive=True)
         temp = f"{temp_dir}/part-{part:05d}-{attempt}-{uuid.uuid4().hex[:8]}.avro"
@@ -66,7 +58,7 @@ class AvroWriter(DataSourceArrowWriter):
         return FileWritten(temp, f"part-{part:05d}-{self.job}.avro", w.count)
 
     def commit(self, messages):
-        filesystem, root = _fs(self.path)
+        filesystem, root = filesystem_for(self.path)
         for m in messages:
             if m is not None:
                 filesystem.move(m.temp_path, f"{root}/{m.final_name}")
@@ -74,7 +66,7 @@ class AvroWriter(DataSourceArrowWriter):
         _remove_if_empty(filesystem, f"{root}/_temporary")
 
     def abort(self, messages):
-        filesystem, root = _fs(self.path)
+        filesystem, root = filesystem_for(self.path)
         try:
             filesystem.delete_dir(f"{root}/_temporary/{self.job}")
         except OSError:

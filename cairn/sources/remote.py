@@ -12,7 +12,6 @@ and ``quit()`` (``ftplib.FTP`` by default, logged in anonymously).
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 
 from cairn.operators.transfer import RESULT, local_target, parse_requests
 from cairn.session import ship_package
+from cairn.sources.storage import filesystem_for
 
 LISTING = T.StructType([
     T.StructField("server", T.StringType()),
@@ -126,19 +126,25 @@ def ftp_copy(plan: DataFrame, dest_root: str | None = None, connect=anonymous_ft
                     if clash:
                         status, error = "clash", "destination shared by several sources"
                     else:
-                        target = local_target(dest, dest_root)
-                        os.makedirs(os.path.dirname(target), exist_ok=True)
-                        temp = os.path.join(os.path.dirname(target),
-                                            f".{os.path.basename(target)}.{uuid.uuid4().hex}.part")
+                        filesystem, target = filesystem_for(local_target(dest, dest_root))
+                        folder, name = target.rsplit("/", 1)
+                        temp = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
                         try:
-                            with open(temp, "wb") as f:
-                                conns.get(server.lower()).retrbinary(f"RETR {src}", f.write, block)
-                            nbytes = os.path.getsize(temp)
-                            os.replace(temp, target)
+                            filesystem.create_dir(folder, recursive=True)
+                            written = [0]
+                            with filesystem.open_output_stream(temp) as f:
+                                def sink(chunk, f=f):
+                                    f.write(chunk)
+                                    written[0] += len(chunk)
+                                conns.get(server.lower()).retrbinary(f"RETR {src}", sink, block)
+                            filesystem.move(temp, target)
+                            nbytes = written[0]
                         except Exception as e:
                             status, nbytes, error = "failed", 0, f"{type(e).__name__}: {e}"
-                            if os.path.exists(temp):
-                                os.remove(temp)
+                            try:
+                                filesystem.delete_file(temp)
+                            except OSError:
+                                pass
                     for k, v in zip(out, (server, src, dest, status, nbytes, error)):
                         out[k].append(v)
                 yield pa.RecordBatch.from_pydict(out, schema=arrow)
