@@ -38,16 +38,44 @@ def approx_distinct_per_window(df: DataFrame, ts_col: str, key: str, duration_ms
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).cast("double").alias(out)))
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, out: str = "lines") -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows with a non-null key, with their counts.
+def _local_heavy(key: str, min_share: float):
+    """Per task: keys holding at least ``min_share`` of the task's rows, plus the task's row count."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def run(batches):
+        counts: dict = {}
+        total = 0
+        for batch in batches:
+            col = batch.column(key)
+            total += len(col)
+            vc = pc.value_counts(col)
+            for value, n in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
+                counts[value] = counts.get(value, 0) + n
+        heavy = [k for k, n in counts.items() if n >= min_share * total]
+        yield pa.RecordBatch.from_pydict({key: heavy + [None], "_rows": [0] * len(heavy) + [total]},
+                                         schema=pa.schema([(key, pa.string()), ("_rows", pa.int64())]))
+    return run
+
 
-    Counts are partial aggregates (one row per key and task before the
-    shuffle); the total is a scalar subquery, so nothing passes through the
-    driver and no table is joined to itself.
+def heavy_hitters(df: DataFrame, key: str, min_share: float, out: str = "lines") -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows with a non-null key, with exact counts.
+
+    A key with that share of all rows has at least that share of the rows of
+    some task, so each task reports only its locally heavy keys (Arrow value
+    counts inside the task) and its row count. Only rows of those candidate
+    keys are then counted across the cluster; no full per-key aggregation is
+    shuffled. The candidates are at most ``1 / min_share`` per task, and the
+    join with them is left to Spark's size-checked broadcast or a shuffle join.
+    ``df`` is read twice, so pass a stored table rather than an expensive plan.
     """
-    keyed = df.where(F.col(key).isNotNull()).select(key)
-    total = keyed.select(F.count(F.lit(1))).scalar()
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(out))
+    from cairn.session import ship_package
+    ship_package(df.sparkSession)
+    keyed = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key))
+    local = keyed.mapInArrow(_local_heavy(key, min_share), f"{key} string, _rows long")
+    total = local.select(F.sum("_rows")).scalar()
+    candidates = local.where(F.col(key).isNotNull()).select(key).distinct()
+    counts = keyed.join(candidates, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias(out))
     return counts.where(F.col(out) >= total * F.lit(min_share))
 
 

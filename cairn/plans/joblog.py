@@ -173,6 +173,10 @@ def approx_distinct_jobs_per_hour(spark: SparkSession, tables_dir: str) -> DataF
     return A.approx_distinct_per_bucket(p, "timestamp_ms", "job_id", 3_600_000, "hour_start_ms", "approx_jobs")
 
 
-def approx_heavy_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Jobs producing at least 1% of all log lines with a job id, and their line counts."""
-    return A.heavy_hitters(_parsed_keyed(spark, tables_dir), "job_id", 0.01, "lines")
+def approx_heavy_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Jobs producing at least 1% of all log lines with a job id, and their line counts.
+
+    The parsed job ids are written once (the search reads them twice).
+    """
+    ids = write_table(spark, _parsed_keyed(spark, tables_dir).select("job_id"), "job_ids", out_dir)
+    return A.heavy_hitters(ids, "job_id", 0.01, "lines")
