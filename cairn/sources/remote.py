@@ -152,3 +152,43 @@ def ftp_copy(plan: DataFrame, dest_root: str | None = None, connect=anonymous_ft
             conns.close()
 
     return plan.repartition(n, "dest_path").mapInArrow(run, RESULT)
+
+
+def list_storage(dirs: DataFrame, dir_col: str = "dir", partitions: int | None = None) -> DataFrame:
+    """Entries of each directory URI in ``dirs`` (local, HDFS, S3 ...), listed in tasks.
+
+    Directories are spread over tasks by hash; each task lists its folders
+    through ``pyarrow.fs`` (one level, directories and empty files included),
+    so the listing never passes through the Spark driver. ``server`` is the
+    URI authority (empty for local folders). A folder that cannot be listed
+    gives no rows.
+    """
+    ship_package(dirs.sparkSession)
+    n = partitions or dirs.sparkSession.sparkContext.defaultParallelism
+    from pyspark.sql.pandas.types import to_arrow_schema
+    arrow = to_arrow_schema(LISTING)
+
+    def run(batches):
+        import re
+        import pyarrow as pa
+        from pyarrow import fs as pafs
+        for batch in batches:
+            rows = []
+            for folder in batch.column(dir_col).to_pylist():
+                if folder is None:
+                    continue
+                m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://([^/]*)", folder)
+                server = m.group(1) if m and not folder.startswith("file:") else ""
+                try:
+                    filesystem, inner = filesystem_for(folder)
+                    infos = filesystem.get_file_info(pafs.FileSelector(inner.rstrip("/") or "/"))
+                except (OSError, ValueError):
+                    continue
+                for i in infos:
+                    path = "/" + i.path.lstrip("/") if server or not i.path.startswith("/") else i.path
+                    rows.append({"server": server, "path": path, "is_dir": i.type == pafs.FileType.Directory,
+                                 "size_bytes": int(i.size or 0) if i.type == pafs.FileType.File else 0,
+                                 "modified_ms": int(i.mtime_ns // 1_000_000) if i.mtime_ns else 0})
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
+
+    return dirs.select(dir_col).distinct().repartition(n, dir_col).mapInArrow(run, LISTING)

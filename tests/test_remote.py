@@ -49,3 +49,12 @@ def test_ftp_listing_and_copy(spark, tmp_path):
     assert (tmp_path / "out" / "x.bin").read_bytes() == b"hello"
     assert (tmp_path / "o2" / "y.bin").read_bytes() == b"zz"
     assert not [n for _, _, fs in os.walk(tmp_path) for n in fs if n.endswith(".part")]
+
+
+def test_list_storage_includes_dirs_and_empty_files(spark, tmp_path):
+    (tmp_path / "d" / "sub").mkdir(parents=True)
+    (tmp_path / "d" / "a.bin").write_bytes(b"12345")
+    (tmp_path / "d" / "b.txt").write_bytes(b"")
+    dirs = spark.createDataFrame([(str(tmp_path / "d"),), (str(tmp_path / "missing"),)], "dir string")
+    got = sorted((r.path.rsplit("/", 1)[1], r.size_bytes, r.is_dir) for r in remote.list_storage(dirs).collect())
+    assert got == [("a.bin", 5, False), ("b.txt", 0, False), ("sub", 0, True)]
