@@ -73,6 +73,7 @@ def test_damaged_file_gives_no_rows(spark):
         w.write({"left_value": v})
     w.close()
     good = buf.getvalue()
+    # Truncated copies made up for the test: one loses its last block's tail, one its header.
     df = spark.createDataFrame([(1, "a", good), (2, "b", good[:-5]), (3, "c", good[:30])],
                                "file_id long, path string, content binary")
     rows = AV.decode_files(df, SC.AVRO_LEFT).collect()

@@ -36,6 +36,7 @@ def test_copies_hold_source_bytes(spark, sf001, tmp_path):
 
 
 def test_clashing_destination_is_rejected(spark, tmp_path):
+    # Requests and server files made up for the test: two sources share one destination name.
     requests = spark.createDataFrame([(1, "ftp://h/a/", "file:///out"), (2, "ftp://H/b/*.bin", "file:///out/")],
                                      "request_id long, source_uri string, dest_uri string")
     remote = spark.createDataFrame(
