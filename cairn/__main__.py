@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName(f"cairn-{args.job}").config("spark.sql.session.timeZone", "UTC")
     if args.master:
         builder = builder.master(args.master)
@@ -52,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(f"{args.out}/result")
     else:
         result.show(20, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 

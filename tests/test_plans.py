@@ -25,3 +25,11 @@ def test_sessions_and_windows_stay_in_the_jvm(spark, sf001):
     for df in (sessions.sliding_sessions(spark, sf001), sessions.window_point_counts(spark, sf001),
                sessions.approx_distinct_sessions_per_window(spark, sf001)):
         assert "Python" not in plan(df) and "ArrowEval" not in plan(df)
+
+
+def test_command_line_runner_lists_and_runs_jobs(spark, sf001, tmp_path):
+    from cairn.__main__ import jobs, main
+    names = set(jobs())
+    assert {"job_summary", "sliding_sessions", "union_merge", "bulk_transfer", "window_report"} <= names
+    assert main(["sum_by_record", sf001, "--out", str(tmp_path / "o")]) == 0
+    assert spark.read.parquet(str(tmp_path / "o" / "result")).count() > 0
