@@ -47,8 +47,7 @@ def spark_type(s: C.Schema) -> T.DataType:
         non_null = [b for b in s.branches if b.type != "null"]
         if len(non_null) == 1:
             return spark_type(non_null[0])
-        return T.StructType([T.StructField(f"member{i}", spark_type(b)) for i, b in enumerate(s.branches)
-                             if b.type != "null"])
+        return T.StructType([T.StructField(f"member{i}", spark_type(b)) for i, b in enumerate(non_null)])
     raise C.AvroError(f"no Spark type for {t}")
 
 
@@ -76,7 +75,7 @@ def _decoded(content):
     if content is None:
         return None
     try:
-        return C.decode_container(bytes(content))
+        return C.decode_container(bytes(content), spark_shaped=True)
     except Exception:
         return None
 

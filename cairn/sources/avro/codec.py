@@ -243,6 +243,77 @@ def make_decoder(s: Schema):
     raise AvroError(f"cannot decode {t}")
 
 
+def make_spark_decoder(s: Schema):
+    """Like ``make_decoder`` but shaped for Spark rows: a union with several
+    non-null branches becomes ``{"memberN": value}`` (N counts non-null branches),
+    matching the struct type the scans declare for it."""
+    t = s.type
+    if t == "union":
+        non_null = [b for b in s.branches if b.type != "null"]
+        decs = [make_spark_decoder(b) for b in s.branches]
+        if len(non_null) <= 1:
+            def dec_simple(r):
+                i = r.long()
+                if not 0 <= i < len(decs):
+                    raise AvroError("bad union index")
+                return decs[i](r)
+            return dec_simple
+        member = {}
+        for i, b in enumerate(s.branches):
+            if b.type != "null":
+                member[i] = f"member{len(member)}"
+
+        def dec_members(r):
+            i = r.long()
+            if not 0 <= i < len(decs):
+                raise AvroError("bad union index")
+            v = decs[i](r)
+            if i not in member:
+                return None
+            return {name: (v if idx == i else None) for idx, name in member.items()}
+        return dec_members
+    if t == "record":
+        cache: list = []
+
+        def dec_record(r):
+            if not cache:
+                cache.extend((n, make_spark_decoder(fs)) for n, fs, _, _ in s.fields)
+            return {n: d(r) for n, d in cache}
+        return dec_record
+    if t == "array":
+        item = make_spark_decoder(s.items)
+
+        def dec_array(r):
+            out = []
+            while True:
+                n = r.long()
+                if n == 0:
+                    return out
+                if n < 0:
+                    r.long()
+                    n = -n
+                for _ in range(n):
+                    out.append(item(r))
+        return dec_array
+    if t == "map":
+        val = make_spark_decoder(s.values)
+
+        def dec_map(r):
+            out = {}
+            while True:
+                n = r.long()
+                if n == 0:
+                    return out
+                if n < 0:
+                    r.long()
+                    n = -n
+                for _ in range(n):
+                    k = r.take(r.long()).decode("utf-8")
+                    out[k] = val(r)
+        return dec_map
+    return make_decoder(s)
+
+
 def make_tagged_decoder(s: Schema):
     """Like ``make_decoder`` but unions decode to (branch schema, value) pairs,
     for writers that must name the branch (Avro JSON)."""
@@ -385,7 +456,7 @@ def blocks(buf: bytes, header: Header):
         yield count, decompress(codec, data)
 
 
-def decode_container(buf: bytes, tagged: bool = False):
+def decode_container(buf: bytes, tagged: bool = False, spark_shaped: bool = False):
     """(header, writer schema, list of records) for a whole container.
 
     Raises ``AvroError`` unless every block decodes to its end with exactly its
@@ -393,7 +464,12 @@ def decode_container(buf: bytes, tagged: bool = False):
     """
     header = read_header(buf)
     schema = parse_schema(header.schema_json)
-    dec = make_tagged_decoder(schema) if tagged else make_decoder(schema)
+    if tagged:
+        dec = make_tagged_decoder(schema)
+    elif spark_shaped:
+        dec = make_spark_decoder(schema)
+    else:
+        dec = make_decoder(schema)
     records = []
     for count, data in blocks(buf, header):
         r = Reader(data)
@@ -490,18 +566,25 @@ def make_encoder(s: Schema):
         other = [i for i, b in enumerate(s.branches) if b.type != "null"]
 
         def enc_union(v, out):
-            if v is None:
+            if isinstance(v, dict) and "__branch__" in v:
+                i, v = v["__branch__"], v["value"]
+            elif isinstance(v, dict) and v and len(other) > 1 and all(k.startswith("member") for k in v):
+                # Spark's shape for such a union: one field per non-null branch.
+                set_ = [(int(k[6:]), x) for k, x in v.items() if x is not None]
+                i, v = (other[set_[0][0]], set_[0][1]) if set_ else (None, None)
+            elif v is None:
+                i = None
+            elif len(other) == 1:
+                i = other[0]
+            else:
+                i = next((j for j in other if _fits(s.branches[j], v)), None)
+                if i is None:
+                    raise AvroError("value fits no union branch")
+            if i is None:
                 if null_index is None:
                     raise AvroError("null for a union without null")
                 out += _zigzag(null_index)
                 return
-            if len(other) == 1:
-                i = other[0]
-            elif isinstance(v, dict) and "__branch__" in v:
-                i = v["__branch__"]
-                v = v["value"]
-            else:
-                raise AvroError("ambiguous union value")
             out += _zigzag(i)
             encs[i](v, out)
         return enc_union
@@ -517,6 +600,32 @@ def make_encoder(s: Schema):
     raise AvroError(f"cannot encode {t}")
 
 
+def _fits(b: Schema, v) -> bool:
+    """Whether a Python value can be written as branch ``b`` (first fit wins)."""
+    t = b.type
+    if t == "boolean":
+        return isinstance(v, bool)
+    if t in ("int", "long"):
+        return isinstance(v, int) and not isinstance(v, bool) and (t == "long" or -(1 << 31) <= v < (1 << 31))
+    if t in ("float", "double"):
+        return isinstance(v, float)
+    if t == "string":
+        return isinstance(v, str)
+    if t == "enum":
+        return isinstance(v, str) and v in b.symbols
+    if t == "bytes":
+        return isinstance(v, (bytes, bytearray))
+    if t == "fixed":
+        return isinstance(v, (bytes, bytearray)) and len(v) == b.size
+    if t == "array":
+        return isinstance(v, list)
+    if t == "map":
+        return isinstance(v, dict)
+    if t == "record":
+        return isinstance(v, dict) and set(v) <= {n for n, _, _, _ in b.fields}
+    return False
+
+
 class ContainerWriter:
     """Write records to a binary stream as one Avro object container file."""
 

@@ -116,7 +116,7 @@ def read_range(part: FileRange, reader_schema: C.Schema):
                     raise
                 n = min(part.size, n * 4)
         writer = C.parse_schema(header.schema_json)
-        dec = C.make_decoder(writer)
+        dec = C.make_spark_decoder(writer)
         fields = [(name, default) for name, _, default, _ in reader_schema.fields]
         header_marker = header.end - C.SYNC_SIZE
         if part.start <= header_marker:

@@ -9,6 +9,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from cairn import schemas as SC
 from cairn.plans import records as P
@@ -194,3 +195,27 @@ def test_split_reader_on_round_trip_output(spark, sf001, tmp_path):
     back = AV.read_avro(spark, f"{out}/files", SC.AVRO_LEFT, split_bytes=512)
     want = spark.read.parquet(f"{sf001}/left_records.parquet")
     assert sorted(r.left_value for r in back.collect()) == sorted(r.left_value for r in want.collect())
+
+
+def test_every_type_reads_into_spark(spark, tmp_path):
+    schema = json.loads(ALL_TYPES)
+    schema["fields"].append({"name": "u", "type": ["null", "long", "string"]})
+    text = json.dumps(schema)
+    recs = [{"b": True, "i": 1, "l": 2, "f": 1.5, "d": 2.5, "s": "x", "y": b"\x01", "e": "B", "x": b"ab",
+             "a": [1, 2], "m": {"k": "v", "n": None}, "n": {"v": 3}, "u": 7},
+            {"b": False, "i": 0, "l": 0, "f": 0.0, "d": 0.0, "s": "", "y": b"", "e": "A", "x": b"\x00\x00",
+             "a": [], "m": {}, "n": None, "u": "seven"},
+            {"b": False, "i": 0, "l": 0, "f": 0.0, "d": 0.0, "s": "", "y": b"", "e": "A", "x": b"\x00\x00",
+             "a": [], "m": {}, "n": None, "u": None}]
+    with open(tmp_path / "t.avro", "wb") as out:
+        w = C.ContainerWriter(out, text, "deflate")
+        for r in recs:
+            w.write(r if not isinstance(r["u"], str) else {**r, "u": {"__branch__": 2, "value": r["u"]}})
+        w.close()
+    for df in (AV.read_avro(spark, str(tmp_path), text),
+               AV.decode_files(AV.read_files(spark, str(tmp_path)), text).drop("file_id")):
+        rows = df.orderBy(F.col("u.member0").desc_nulls_last()).collect()
+        assert [r.u.asDict() if r.u else None for r in rows] == [
+            {"member0": 7, "member1": None}, {"member0": None, "member1": "seven"}, None]
+        first = rows[0]
+        assert (first.e, bytes(first.x), first.a, first.m, first.n.v) == ("B", b"ab", [1, 2], {"k": "v", "n": None}, 3)
