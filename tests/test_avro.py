@@ -219,3 +219,13 @@ def test_every_type_reads_into_spark(spark, tmp_path):
             {"member0": 7, "member1": None}, {"member0": None, "member1": "seven"}, None]
         first = rows[0]
         assert (first.e, bytes(first.x), first.a, first.m, first.n.v) == ("B", b"ab", [1, 2], {"k": "v", "n": None}, 3)
+
+
+def test_union_column_round_trips_through_writer(spark, tmp_path):
+    schema = ('{"type": "record", "name": "U", "namespace": "t", "fields": ['
+              '{"name": "u", "type": ["null", "long", "string"]}]}')
+    df = spark.createDataFrame([((5, None),), ((None, "five"),), (None,)],
+                               "u struct<member0:bigint, member1:string>")
+    AV.write_avro(df, str(tmp_path / "u"), schema, files=1)
+    back = AV.read_avro(spark, str(tmp_path / "u"), schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
