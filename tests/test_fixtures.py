@@ -205,3 +205,14 @@ def test_window_points_from_a_list(spark, tmp_path):
     assert got.count() == 4
     written = decode_files(read_files(spark, out), AVRO_WINDOW_POINTS).orderBy("max_timestamp").collect()
     assert [(r.max_timestamp, r.timestamps) for r in written][1] == (1426327199999, [T0, T0 + H])
+
+
+def test_strict_parse_fails_on_malformed_lines(spark):
+    import pytest
+    # A truncated line made up for the test.
+    df = spark.createDataFrame([(1, '{"job_id":"a"}'), (2, '{"job_id":"b",')], "line_id long, line string")
+    assert [r.job_id for r in L.parse_lines(df).collect()] == ["a"]
+    with pytest.raises(Exception, match="not a JSON object"):
+        L.parse_lines(df, strict=True).collect()
+    good = df.where("line_id = 1")
+    assert [r.job_id for r in L.parse_lines(good, strict=True).collect()] == ["a"]
