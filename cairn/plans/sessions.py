@@ -72,13 +72,11 @@ def approx_session_span_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return A.quantiles(spans, "span_ms", [0.5, 0.9, 0.99])
 
 
-def window_points_of(points: DataFrame, out_dir: str | None = None, spark: SparkSession | None = None,
+def window_points_of(spark: SparkSession, points: DataFrame, out_dir: str | None = None,
                      duration_ms: int = 2 * HOUR, period_ms: int = HOUR) -> DataFrame:
     """Window points of a points table, also written as Avro container files
     of (timestamps array<long>, max_timestamp long) records."""
     wp = W.window_points(points, duration_ms, period_ms)
-    if spark is None:
-        return wp
     out = output_dir(spark, "window_points", out_dir)
     write_avro(wp.select("timestamps", "max_timestamp"), out, AVRO_WINDOW_POINTS)
     return wp
@@ -86,14 +84,14 @@ def window_points_of(points: DataFrame, out_dir: str | None = None, spark: Spark
 
 def window_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Two-hour windows every hour over all points, written as Avro records."""
-    return window_points_of(_points(spark, tables_dir), out_dir, spark)
+    return window_points_of(spark, _points(spark, tables_dir), out_dir)
 
 
 def window_points_from_list(spark: SparkSession, timestamps: list[int], out_dir: str | None = None,
                             duration_ms: int = 2 * HOUR, period_ms: int = HOUR) -> DataFrame:
     """The same job over an in-program list of epoch-millisecond points."""
     pts = spark.createDataFrame([(t,) for t in timestamps], POINT)
-    return window_points_of(pts, out_dir, spark, duration_ms, period_ms)
+    return window_points_of(spark, pts, out_dir, duration_ms, period_ms)
 
 
 def tumbling_window_points(spark: SparkSession, tables_dir: str) -> DataFrame:
