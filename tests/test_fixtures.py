@@ -73,11 +73,13 @@ def test_parse_lines(spark):
         '{"job_id":"job-4","timestamp_ms":-12.9}',
         '{"job_id":"job-5","timestamp_ms":"n/a","project_id":7}',
         '  ', '', '{"job_id":"job-6","times', '[{"job_id":"x"}]', '42', '{"job_id":"a"} trailing',
+        '{"job_id":"job-7","workflow_status":"W","timestamp_ms":3}',
     ]
     df = spark.createDataFrame([(i, "f", None, l) for i, l in enumerate(lines)],
                                "line_id long, source_file string, arrival_ts timestamp, line string")
     parsed = {r.line_id: r for r in L.parse_lines(df).collect()}
-    assert sorted(parsed) == [0, 1, 2, 3, 4, 5]
+    assert sorted(parsed) == [0, 1, 2, 3, 4, 5, 12]
+    assert parsed[12].workflow_status == "W" and parsed[12].job_status is None  # one status key alone is kept
     assert parsed[0].create_workflow_job_request == '{"project_id":"proj","job":{"name":"demo"}}'
     assert parsed[0].job_status is None and parsed[0].timestamp_ms == 1427604800205
     assert parsed[1].job_status == "" and parsed[1].workflow_status == "SUCCEEDED"
@@ -216,3 +218,14 @@ def test_strict_parse_fails_on_malformed_lines(spark):
         L.parse_lines(df, strict=True).collect()
     good = df.where("line_id = 1")
     assert [r.job_id for r in L.parse_lines(good, strict=True).collect()] == ["a"]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from tests.helpers import multiset
+    msgs_df = spark.read.parquet(f"{sf001}/job_messages.parquet")
+    entries = spark.read.parquet(f"{sf001}/log_entries.parquet")
+    for layout in (lambda d: d.repartition(1), lambda d: d.repartition(13),
+                   lambda d: d.repartition(5, d.columns[-1]).sortWithinPartitions(F.rand(7))):
+        assert multiset(J.job_summary(layout(msgs_df)).collect()) == multiset(J.job_summary(msgs_df).collect())
+        assert (multiset(S.windowed_sessions(layout(entries), 48 * H, H).collect())
+                == multiset(S.windowed_sessions(entries, 48 * H, H).collect()))
