@@ -188,21 +188,29 @@ def bulk_copy(plan: DataFrame, store: DataFrame, dest_root: str | None = None,
               partitions: int | None = None, skip_existing: bool = False) -> DataFrame:
     """Copy every non-clashing plan row's source bytes to its destination.
 
-    ``store`` holds the source files as (server, path, content); a null
-    content means the file is gone. Clashing rows are never written. The
-    plan is hash-partitioned on the destination so no single server's files
-    land in one task. Returns one result row per plan row; the copy is a side
-    effect, so write the result once (it is lazy) and read it back.
+    ``store`` holds the source files as (server, path, content); a null or
+    absent content means the file is gone. Clashing rows are never written.
+    The store is inner-joined with the plan, so when the plan is small Spark
+    broadcasts it (under its size threshold) and the bytes are copied where
+    they are read, never shuffled; rows without a source come from an
+    anti-join on the keys alone. Returns one result row per plan row; the
+    copy is a side effect, so write the result once (it is lazy) and read it
+    back. ``partitions`` spreads a plan-side shuffle when no broadcast happens.
     """
     ship_package(plan.sparkSession)
     src = store.select(F.col("server").alias("_s"), F.col("path").alias("_p"), "content")
     cond = (F.col("server") == F.col("_s")) & (F.col("source_path") == F.col("_p"))
-    rows = (plan.join(src, cond, "left")
-            .select("server", "source_path", "dest_path", "clash",
-                    F.when(~F.col("clash"), F.col("content")).alias("content")))
-    n = partitions or plan.sparkSession.sparkContext.defaultParallelism
-    rows = rows.repartition(n, "dest_path")
-    return rows.mapInArrow(_copy_rows(dest_root, skip_existing), RESULT)
+    keyed = plan.select("server", "source_path", "dest_path", "clash")
+    if partitions:
+        keyed = keyed.repartition(partitions, "dest_path")
+    found = (src.where(F.col("content").isNotNull()).join(keyed, cond)
+             .select("server", "source_path", "dest_path", "clash",
+                     F.when(~F.col("clash"), F.col("content")).alias("content")))
+    present = src.where(F.col("content").isNotNull()).select("_s", "_p")
+    missing = (keyed.join(present, cond, "left_anti")
+               .select("server", "source_path", "dest_path", "clash",
+                       F.lit(None).cast("binary").alias("content")))
+    return found.unionByName(missing).mapInArrow(_copy_rows(dest_root, skip_existing), RESULT)
 
 
 def transfer_report(requests: DataFrame, manifest: DataFrame, results: DataFrame) -> DataFrame:
