@@ -28,7 +28,7 @@ ALL_TYPES = json.dumps({
     ]})
 
 
-@pytest.mark.parametrize("codec", ["null", "deflate", "bzip2", "xz"])
+@pytest.mark.parametrize("codec", ["null", "deflate", "bzip2", "xz", "zstandard"])
 def test_codec_round_trip(codec):
     recs = [{"b": True, "i": -(2**31), "l": 2**63 - 1, "f": 1.5, "d": -2.25, "s": "é\u0000x", "y": b"\x00\xff",
              "e": "B", "x": b"ab", "a": [1, -2, 3], "m": {"k": None, "z": "v"}, "n": {"v": 7}},
