@@ -33,3 +33,16 @@ def test_command_line_runner_lists_and_runs_jobs(spark, sf001, tmp_path):
     assert {"job_summary", "sliding_sessions", "union_merge", "bulk_transfer", "window_report"} <= names
     assert main(["sum_by_record", sf001, "--out", str(tmp_path / "o")]) == 0
     assert spark.read.parquet(str(tmp_path / "o" / "result")).count() > 0
+
+
+def test_upsert_day_by_day_equals_one_pass(spark, tmp_path):
+    import os
+    from cairn.plans import joblog as P
+    from tests.helpers import multiset
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    one = multiset(P.job_summary_upsert(spark, small, str(tmp_path / "one")).collect())
+    daily = multiset(P.job_summary_upsert(spark, small, str(tmp_path / "daily"), day_by_day=True).collect())
+    # Merging every day again rewrites the same folders and changes nothing.
+    again = multiset(P.job_summary_upsert(spark, small, str(tmp_path / "daily"), day_by_day=True).collect())
+    assert one == daily == again
+    assert one == multiset(P.job_summary_from_log_lines(spark, small, str(tmp_path / "b")).collect())
