@@ -108,10 +108,15 @@ def window_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Readable window report, also written as one text file ordered by window."""
+    """Readable window report, written once as a table and as text ordered by window.
+
+    The text goes to ``<out>/text`` as range-ordered part files (their
+    concatenation in name order is the report); the result read back is the
+    table in ``<out>/table``.
+    """
     wp = W.window_points(_points(spark, tables_dir), 2 * HOUR, HOUR)
-    report = W.window_report(wp, 2 * HOUR)
     out = output_dir(spark, "window_report", out_dir)
-    # A range-partitioned sort keeps the text files in window order across part files.
-    report.orderBy("max_timestamp").select("line").write.mode("overwrite").text(out)
+    W.window_report(wp, 2 * HOUR).write.mode("overwrite").parquet(f"{out}/table")
+    report = spark.read.parquet(f"{out}/table")
+    report.orderBy("max_timestamp").select("line").write.mode("overwrite").text(f"{out}/text")
     return report

@@ -36,7 +36,7 @@ def test_window_report_text_is_ordered(spark, sf001, tmp_path):
     out = str(tmp_path / "report")
     rows = S.window_report(spark, sf001, out).orderBy("max_timestamp").collect()
     text = []
-    for path in sorted(glob.glob(os.path.join(out, "part-*"))):
+    for path in sorted(glob.glob(os.path.join(out, "text", "part-*"))):
         with open(path, encoding="utf-8") as f:
             text += f.read().splitlines()
     assert text == [r.line for r in rows]
