@@ -9,7 +9,7 @@ from cairn.operators import approx as A
 from cairn.operators import sessions as S
 from cairn.operators import windows as W
 from cairn.plans.io import output_dir
-from cairn.sources.avro import write_avro
+from cairn.sources.avro import read_avro, write_avro
 from cairn.schemas import AVRO_WINDOW_POINTS, POINT
 from cairn.tables import read_table
 
@@ -74,12 +74,12 @@ def approx_session_span_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def window_points_of(spark: SparkSession, points: DataFrame, out_dir: str | None = None,
                      duration_ms: int = 2 * HOUR, period_ms: int = HOUR) -> DataFrame:
-    """Window points of a points table, also written as Avro container files
-    of (timestamps array<long>, max_timestamp long) records."""
+    """Window points of a points table, written as Avro container files of
+    (timestamps array<long>, max_timestamp long) records and read back."""
     wp = W.window_points(points, duration_ms, period_ms)
     out = output_dir(spark, "window_points", out_dir)
     write_avro(wp.select("timestamps", "max_timestamp"), out, AVRO_WINDOW_POINTS)
-    return wp
+    return read_avro(spark, out, AVRO_WINDOW_POINTS).select("max_timestamp", "timestamps")
 
 
 def window_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
