@@ -1,10 +1,11 @@
 """Event-time windows over epoch-millisecond columns.
 
 Windows are half-open, ``[start, start + duration)``, with starts at multiples
-of ``period`` from the epoch; empty windows yield nothing. Assignment uses
-Spark's ``window`` (an Expand of ``ceil(duration / period)`` copies and a
-filter, fused into whole-stage codegen) so the same code serves batch and
-streaming with watermarks. When the period exceeds the duration, windows are
+of ``period`` from the epoch; empty windows yield nothing. Batch jobs assign
+windows with integer arithmetic on the epoch milliseconds (each row is copied
+to the ``ceil(duration / period)`` starts that cover it); streaming jobs use
+Spark's ``window`` on an event-time column (``window_column``) so watermarks
+can close windows. When the period exceeds the duration, windows are
 tumbling windows of one period that keep only rows with
 ``t < start + duration``; the rows in the gaps belong to no window.
 """
@@ -16,10 +17,6 @@ from pyspark.sql import functions as F
 
 from cairn.functions.time import floor_to, iso_ms
 
-HOUR = 3_600_000
-DAY = 86_400_000
-
-
 def _interval(ms: int) -> str:
     return f"{ms} milliseconds"
 
