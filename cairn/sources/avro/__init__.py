@@ -1,12 +1,14 @@
 """Avro container files as Spark DataFrames.
 
 Avro files arrive either as a table of file contents (``file_id``, ``path``,
-``content``) or as files under a path (read with Spark's ``binaryFile``
-source into the same shape). Decoding runs on executors in ``mapInArrow``,
-one file at a time; a file that does not decode to its last byte yields no
-rows and shows up in ``inventory`` as not ok. Writing goes through the
-``cairn_avro`` Python data source: each task writes one container under a
-temporary name and the job commit moves the files into place.
+``content``; ``read_files`` builds one from a path with Spark's ``binaryFile``
+source) or as files on storage. Tables are decoded on executors in
+``mapInArrow``, one whole file at a time, so a file that does not decode to its
+last byte yields no rows and shows up in ``inventory`` as not ok. Files on
+storage are read by the ``cairn_avro`` Python data source (``read_avro``) in
+byte-range splits at sync markers. Writing goes through the same data source:
+each task writes one container under a temporary name and the job commit
+moves the files into place.
 """
 
 from __future__ import annotations
