@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,23 @@ def in_row_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.R
             yield batch.slice(start, rows)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """A partition sorted by ``key`` in tables of about ``rows`` rows, cut only between keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) < rows:
+            continue
+        table = pa.Table.from_batches(held)
+        keys = table[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield table.slice(0, last).combine_chunks()
+            held = table.slice(last).to_batches()
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node named in ``links(a, b)``.
 

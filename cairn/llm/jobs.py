@@ -9,12 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, exact_dedup, packing, simhash, toxicity
+from cairn.llm import (decontamination, exact_dedup, language_id, packing, quality, repeats, secret_scan, simhash, toxicity,
+                       url_filter)
 from cairn.tables import read_table
 
+HOST_RULES = [
+    url_filter.HostRule("net", "/", "block"),
+    url_filter.HostRule("example.net", "/en/", "allow"),
+    url_filter.HostRule("example.com", "/de/", "block"),
+    url_filter.HostRule("org", "/fr/", "allow"),
+]
+
 
 def tokenizer_file(folder: str | None = None) -> str:
     """The content of the byte-level tokenizer in ``folder`` (default: ``$TOKENIZER_DIR``)."""
@@ -56,3 +64,61 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.size("benchmark.item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("benchmark.item_ids", ","), 256).alias("items_sha256"),
                         decontamination.is_contaminated(F.col("benchmark")).alias("contaminated"))
+
+
+def _fold(folds: int) -> Column:
+    """The part of the documents that a row belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is good text; a third of the labels is held out to measure it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels").filter(_fold(3) != 1))
+    return (quality.score_quality(docs, model)
+            .select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), F.col("quality").alias("score"),
+                    (F.col("quality") >= 0.5).cast("int").alias("predicted")))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to crawl each page: by curated host rules, else by rules mined from labelled pages.
+
+    A page's URL ends in the number of the document it shows. Pages of toxic or
+    low-quality documents are the blocked examples.
+    """
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = (read_table(spark, tables_dir, "labels").groupBy("doc_id")
+              .agg(F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked")))
+    shown = F.regexp_extract(url_filter.url_path(F.col("url")), r"/([0-9]{1,18})(\.html)?/?$", 1)
+    labelled = pages.select("url", shown.try_cast("long").alias("doc_id")).join(labels, "doc_id")
+    judged = url_filter.judge_urls(pages, HOST_RULES, url_filter.mine_block_rules(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind, their places, and how many look live."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    count = lambda field, value: F.size(F.filter("secrets", lambda s: s[field] == value)).cast("long")
+    named = F.filter("secrets", lambda s: s["kind"] != "key")
+    return found.select(
+        "doc_id", *(count("kind", k).alias(f"n_{k}") for k in secret_scan.PATTERNS),
+        F.sha2(F.array_join(F.transform(named, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("secrets", place), ",").alias("spans"),
+        count("verdict", "live").alias("n_live"), count("verdict", "example").alias("n_example"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a fifth of the documents is held out to measure it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit_languages(docs.filter(_fold(5) != 0))
+    found = language_id.identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+                        F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    rest = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.common import as_bytes, connected_components, saved
+from cairn.llm.common import as_bytes, connected_components, saved, whole_groups
 from cairn.session import ship_package
 
 BITS = 64
@@ -101,8 +101,9 @@ def near_links(distinct: DataFrame, radius: int) -> DataFrame:
     small = rows.filter(F.col("n") <= TILE).select("fingerprint", "node", "key")  # sorted by key by the window
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, bits, node in _whole_keys(batches):
-            label = _join_close(key, bits, radius)
+        for table in whole_groups(batches, "key", 200_000):
+            node = table["node"].to_numpy()
+            label = _join_close(table["key"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64), radius)
             tied = np.flatnonzero(label != np.arange(len(label)))
             yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[label[tied]])], ["a", "b"])
 
@@ -117,22 +118,6 @@ def _field_pairs(bits: Column, radius: int) -> list[Column]:
     return [F.xxhash64(F.lit(i), x, y) for i, ((x, _), (y, _)) in enumerate(combinations(fields, 2))]
 
 
-def _whole_keys(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[tuple[np.ndarray, ...]]:
-    """Keys, fingerprints and nodes of a sorted partition, cut only between keys."""
-    held: list[tuple[np.ndarray, ...]] = []
-    for batch in batches:
-        columns = [batch.column(name).to_numpy() for name in ("key", "fingerprint", "node")]
-        held.append((columns[0], columns[1].view(np.uint64), columns[2]))
-        if sum(len(x[0]) for x in held) >= rows:
-            whole = [np.concatenate(x) for x in zip(*held)]
-            cut = int(np.flatnonzero(whole[0] != whole[0][-1])[-1]) + 1 if whole[0][0] != whole[0][-1] else 0
-            if cut:
-                yield tuple(x[:cut] for x in whole)
-            held = [tuple(x[cut:] for x in whole)]
-    if held:
-        yield tuple(np.concatenate(x) for x in zip(*held))
-
-
 def _join_close(key: np.ndarray, bits: np.ndarray, radius: int) -> np.ndarray:
     """For each row the first row it is tied to over pairs of the same key within ``radius``."""
     label = np.arange(len(key))
