@@ -24,10 +24,10 @@ HOST_RULES = [
 ]
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The content of the byte-level tokenizer in ``folder`` (default: ``$TOKENIZER_DIR``)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
+def byte_tokenizer(folder: str | None = None) -> packing.ByteTokenizer:
+    """The byte-level vocabulary of 50,257 tokens in ``folder`` (default: ``$TOKENIZER_DIR``)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return packing.ByteTokenizer(file.read(), {"<|endoftext|>": 50256})
 
 
 def toxicity_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 1,024 tokens."""
-    pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file())
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), byte_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
 

@@ -9,12 +9,13 @@ sequence can be short.
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,55 +24,30 @@ from cairn.llm.common import in_row_slices, saved
 from cairn.session import ship_package
 
 SEQUENCE = 1024
-CACHED_WORDS = 400_000
 
-#: Runs of non-space characters with the white space before them. White space is what Unicode calls so.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: White space beside a space: only then does cutting at each space differ from cutting into chunks.
-_UNEVEN_SPACE = re.compile(r"\s | \s|^\s|\s$")
+#: How byte-level BPE of this vocabulary splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokens(dict):
-    """Token ids of text chunks, as little-endian unsigned 32-bit bytes.
+@dataclass(frozen=True)
+class ByteTokenizer:
+    """A byte-level BPE vocabulary: lines of a base64 token and its rank, which is also its id."""
+
+    ranks: bytes
+    special: dict[str, int]
+    split: str = SPLIT
+
+    def load(self) -> tiktoken.Encoding:
+        lines = (line.split() for line in self.ranks.splitlines())
+        return tiktoken.Encoding("bytes", pat_str=self.split, special_tokens=self.special,
+                                 mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
 
-    The byte-level tokenizer never joins characters across the start of white
-    space, so a text's ids are those of its chunks put together, and a chunk met
-    before needs no second encoding.
-    """
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self._ids([text])[0]
-        if _UNEVEN_SPACE.search(text):
-            chunks = _CHUNK.findall(text)
-        else:
-            first, *rest = text.split(" ")
-            chunks = [first, *map(" ".__add__, rest)] if text else []
-        if new := set(chunks).difference(self):
-            if len(self) + len(new) > CACHED_WORDS:
-                self.clear()
-                new = set(chunks)
-            new = list(new)
-            self.update(zip(new, self._ids(new)))
-        return b"".join(map(self.__getitem__, chunks))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def pack(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE, end_id: int = 0) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: ByteTokenizer, length: int = SEQUENCE, end_id: int = 0) -> DataFrame:
     """Pieces of all rows of ``docs(doc_id, text)`` in sequences of ``length`` tokens.
 
-    ``tokenizer_json`` is the content of a byte-level tokenizer file. Each
-    document is followed by ``end_id``, so a null or empty text is that one token.
+    Each document is followed by ``end_id``, so a null or empty text is that one
+    token. A special token's name in a text is read as that token.
     Columns: ``doc_id``, ``start`` (tokens of the document before the piece),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and
     ``ids`` (little-endian unsigned 32-bit). All sequences but the last are full.
@@ -79,14 +55,14 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE, end_id: i
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(tokenizer_json)
+    shared = spark.sparkContext.broadcast(tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, part, before = WordTokens(shared.value), TaskContext.get().partitionId(), 0
+        encoding, part, before = shared.value.load(), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in in_row_slices(batches, 500):
-            ids = [words.encode(text or "") + end for text in batch[1].to_pylist()]
+            ids = [encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                   for text in batch[1].to_pylist()]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             begins = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cairn.llm.common import free_name, lower_ascii, saved
 from cairn.llm.decontamination import find_benchmark_text, is_contaminated
 from cairn.llm.exact_dedup import group_equal_texts
-from cairn.llm.jobs import tokenizer_file
+from cairn.llm.jobs import byte_tokenizer
 from cairn.llm.packing import pack
 from cairn.llm.simhash import near_duplicate_groups
 from cairn.llm.toxicity import fit_severity, score_toxicity
@@ -64,7 +64,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 1,024 tokens, with their token ids."""
-    return pack(docs, tokenizer_file())
+    return pack(docs, byte_tokenizer())
 
 
 STAGES = [

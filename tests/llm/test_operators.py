@@ -4,7 +4,6 @@ import hashlib
 import itertools
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -108,8 +107,8 @@ def test_connected_components_of_a_long_path_and_a_hub(spark):
 
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_str(jobs.tokenizer_file())
-    pieces = packing.pack(spark.createDataFrame(docs, SCHEMA).repartition(3), jobs.tokenizer_file(), length=64).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pack(spark.createDataFrame(docs, SCHEMA).repartition(3), jobs.byte_tokenizer(), length=64).collect()
     sequences, texts = {}, {}
     for p in pieces:
         assert len(p.ids) == 4 * p.length
@@ -192,7 +191,7 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.group_equal_texts(none).count() == 0
     assert simhash.near_duplicate_groups(none).count() == 0
-    assert packing.pack(none, jobs.tokenizer_file()).count() == 0
+    assert packing.pack(none, jobs.byte_tokenizer()).count() == 0
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_benchmark_text(none, items).count() == 0
     assert decontamination.find_benchmark_text(spark.createDataFrame([(1, "a b")], SCHEMA), items).first().benchmark.n_words == 2
