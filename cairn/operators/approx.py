@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.time import floor_to
@@ -19,12 +19,17 @@ from cairn.operators.windows import assign_windows
 HLL_LG_K = 12
 
 
+def _never_empty(key: str) -> Column:
+    """The key as text with a letter before it, since sketches skip empty strings."""
+    return F.concat(F.lit("k"), F.col(key).cast("string"))
+
+
 def approx_distinct_per_bucket(df: DataFrame, ts_col: str, key: str, bucket_ms: int,
                                out_start: str, out: str) -> DataFrame:
     """Approximate distinct ``key`` values per ``bucket_ms``-aligned bucket of ``ts_col``."""
     return (df.select(floor_to(F.col(ts_col), bucket_ms).alias(out_start), key)
             .groupBy(out_start)
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, HLL_LG_K)).cast("double").alias(out)))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_never_empty(key), HLL_LG_K)).cast("double").alias(out)))
 
 
 def approx_distinct_per_window(df: DataFrame, ts_col: str, key: str, duration_ms: int,
@@ -32,51 +37,22 @@ def approx_distinct_per_window(df: DataFrame, ts_col: str, key: str, duration_ms
     """Approximate distinct ``key`` values per sliding window, merging pane sketches."""
     pane = gcd(duration_ms, period_ms)
     panes = (df.select(floor_to(F.col(ts_col), pane).alias("pane_ms"), key)
-             .groupBy("pane_ms").agg(F.hll_sketch_agg(key, HLL_LG_K).alias("sk")))
+             .groupBy("pane_ms").agg(F.hll_sketch_agg(_never_empty(key), HLL_LG_K).alias("sk")))
     w = assign_windows(panes, "pane_ms", duration_ms, period_ms)
     return (w.groupBy("window_start_ms")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).cast("double").alias(out)))
 
 
-def _local_heavy(key: str, min_share: float):
-    """Per task: keys holding at least ``min_share`` of the task's rows, plus the task's row count."""
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    def run(batches):
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            col = batch.column(key)
-            total += len(col)
-            vc = pc.value_counts(col)
-            for value, n in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                counts[value] = counts.get(value, 0) + n
-        heavy = [k for k, n in counts.items() if n >= min_share * total]
-        yield pa.RecordBatch.from_pydict({key: heavy + [None], "_rows": [0] * len(heavy) + [total]},
-                                         schema=pa.schema([(key, pa.string()), ("_rows", pa.int64())]))
-    return run
-
-
 def heavy_hitters(df: DataFrame, key: str, min_share: float, out: str = "lines") -> DataFrame:
     """Keys holding at least ``min_share`` of the rows with a non-null key, with exact counts.
 
-    A key with that share of all rows has at least that share of the rows of
-    some task, so each task reports only its locally heavy keys (Arrow value
-    counts inside the task) and its row count. Only rows of those candidate
-    keys are then counted across the cluster; no full per-key aggregation is
-    shuffled. The candidates are at most ``1 / min_share`` per task, and the
-    join with them is left to Spark's size-checked broadcast or a shuffle join.
-    ``df`` is read twice, so pass a stored table rather than an expensive plan.
+    Rows are counted per task before the shuffle, so a hot key costs one row a
+    task. The total comes from the same counts.
     """
-    from cairn.session import ship_package
-    ship_package(df.sparkSession)
-    keyed = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key))
-    local = keyed.mapInArrow(_local_heavy(key, min_share), f"{key} string, _rows long")
-    total = local.select(F.sum("_rows")).scalar()
-    candidates = local.where(F.col(key).isNotNull()).select(key).distinct()
-    counts = keyed.join(candidates, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias(out))
-    return counts.where(F.col(out) >= total * F.lit(min_share))
+    counts = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key))
+              .groupBy(key).agg(F.count(F.lit(1)).alias(out)))
+    total = counts.agg(F.sum(out).alias("_total"))
+    return counts.join(F.broadcast(total), F.col(out) >= F.col("_total") * min_share).select(key, out)  # one row
 
 
 def quantiles(df: DataFrame, value: str, probs: list[float], accuracy: int = 10_000,

@@ -56,7 +56,8 @@ def windowed_sessions(entries: DataFrame, duration_ms: int, period_ms: int,
     pane = gcd(duration_ms, period_ms)
     panes = (entries.select(key, ts, status, start, floor_to(F.col(ts), pane).alias("_pane"))
              .groupBy(key, "_pane").agg(*_session_aggs(ts, status, start)))
-    w = assign_windows(panes, "_pane", duration_ms, period_ms)
+    # Shuffled by session before the fan-out, the windows' aggregate needs no shuffle of its many rows.
+    w = assign_windows(panes.repartition(key), "_pane", duration_ms, period_ms)
     agg = w.groupBy(key, "window_start_ms", "window_end_ms").agg(
         F.min("start_time").alias("start_time"), F.max("_last").alias("_last"),
         F.max("_started").alias("_started"), F.sum("entries").alias("entries"))

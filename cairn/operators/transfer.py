@@ -34,7 +34,7 @@ def _basename(path: Column) -> Column:
 
 def _glob_regex(glob: Column) -> Column:
     """A ``*`` glob as an anchored, otherwise literal Java regex."""
-    return F.concat(F.lit("^\\Q"), F.replace(glob, F.lit("*"), F.lit("\\E.*\\Q")), F.lit("\\E$"))
+    return F.concat(F.lit("(?s)\\A\\Q"), F.replace(glob, F.lit("*"), F.lit("\\E.*\\Q")), F.lit("\\E\\z"))
 
 
 def parse_requests(requests: DataFrame, uri: str = "source_uri") -> DataFrame:

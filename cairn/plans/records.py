@@ -86,7 +86,7 @@ def avro_to_json(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     rows = AV.avro_json(files)
     rows.write.mode("overwrite").parquet(f"{out}/records")
     written = spark.read.parquet(f"{out}/records")
-    written.orderBy("file_id", "record_index").select("json").write.mode("overwrite").text(f"{out}/json")
+    written.select("json").write.mode("overwrite").text(f"{out}/json")
     return written
 
 
@@ -99,7 +99,7 @@ def avro_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def union_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                files_out: int = 4) -> DataFrame:
+                files_out: int = 0) -> DataFrame:
     """Left, Right and Left|Right files widened to LeftAndRight records, written as
     at most ``files_out`` Avro files (0: as many as the data has partitions)."""
     files = _files(spark, tables_dir)

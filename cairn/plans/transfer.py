@@ -52,7 +52,7 @@ def run_transfer(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     plan = X.copy_plan(manifest)
     store = remote.where(~F.col("is_dir")).select("server", "path", "content")
 
-    X.bulk_copy(plan, store, dest_root).withColumn("attempts", F.lit(1)) \
+    X.bulk_copy(plan, store, dest_root, skip_existing=True).withColumn("attempts", F.lit(1)) \
         .write.mode("overwrite").parquet(f"{out}/pass-1")
     current = spark.read.parquet(f"{out}/pass-1")
     for n in range(2, max_passes + 1):

@@ -626,6 +626,10 @@ def _fits(b: Schema, v) -> bool:
     return False
 
 
+#: A block is written once it holds so much, however few its records.
+BLOCK_BYTES = 4 << 20
+
+
 class ContainerWriter:
     """Write records to a binary stream as one Avro object container file."""
 
@@ -653,7 +657,7 @@ class ContainerWriter:
         self.encode(record, self.buf)
         self.pending += 1
         self.count += 1
-        if self.pending >= self.block_records:
+        if self.pending >= self.block_records or len(self.buf) >= BLOCK_BYTES:
             self.flush()
 
     def flush(self) -> None:

@@ -18,6 +18,17 @@ from cairn.sources.avro import codec as C
 from cairn.sources.storage import filesystem_for
 
 
+#: Begins the name of the empty file that a run leaves when its records replace those of earlier runs.
+RUN_MARK = "_run-"
+
+
+def current_files(infos: list) -> list:
+    """The listed files without those of marked runs that a newer marked run replaced."""
+    runs = sorted(i.base_name for i in infos if i.base_name.startswith(RUN_MARK))
+    replaced = tuple(f"-{name.rsplit('-', 1)[1]}.avro" for name in runs[:-1])
+    return [i for i in infos if not i.base_name.endswith(replaced)]
+
+
 @dataclass
 class FileRange(InputPartition):
     path: str
@@ -31,7 +42,7 @@ def list_ranges(path: str, split_bytes: int) -> list[FileRange]:
     filesystem, root = filesystem_for(path)
     info = filesystem.get_file_info(root)
     if info.type == pafs.FileType.Directory:
-        infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
+        infos = current_files(filesystem.get_file_info(pafs.FileSelector(root, recursive=True)))
         files = [i for i in infos if i.type == pafs.FileType.File and i.path.endswith(".avro")
                  and "/_temporary/" not in i.path and not i.base_name.startswith((".", "_"))]
     else:
@@ -118,6 +129,12 @@ def read_range(part: FileRange, reader_schema: C.Schema):
         writer = C.parse_schema(header.schema_json)
         dec = C.make_spark_decoder(writer)
         fields = [(name, default) for name, _, default, _ in reader_schema.fields]
+        if writer.type == "record":
+            if reader_schema.name and writer.name != reader_schema.name:
+                raise C.AvroError(f"{part.path} holds {writer.name}, not {reader_schema.name}")
+            written = {name for name, *_ in writer.fields}
+            if lacking := [name for name, _, _, given in reader_schema.fields if name not in written and not given]:
+                raise C.AvroError(f"{part.path} lacks {', '.join(lacking)}, for which the reader has no default")
         header_marker = header.end - C.SYNC_SIZE
         if part.start <= header_marker:
             marker = header_marker
@@ -137,6 +154,8 @@ def read_range(part: FileRange, reader_schema: C.Schema):
             for _ in range(count):
                 rec = dec(r)
                 yield tuple(rec.get(name, default) for name, default in fields)
+            if r.pos != len(data):
+                raise C.AvroError(f"a block of {part.path} holds more than the {count} records it names")
             if marker >= part.end:
                 return
 

@@ -13,12 +13,14 @@ Paths are local (``/x`` or ``file:///x``) or anything ``pyarrow.fs`` opens
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from cairn.sources.avro.reader import RUN_MARK
 from cairn.sources.storage import filesystem_for
 
 
@@ -36,8 +38,7 @@ class AvroWriter(DataSourceArrowWriter):
         self.codec = options.get("codec", "deflate")
         self.block = int(options.get("blockrecords", "4096"))
         self.job = options.get("jobid") or uuid.uuid4().hex
-        if overwrite:
-            raise ValueError("cairn_avro writes new files only; write to a fresh folder")
+        self.overwrite = overwrite
 
     def write(self, iterator):
         from pyspark import TaskContext
@@ -62,6 +63,10 @@ class AvroWriter(DataSourceArrowWriter):
         for m in messages:
             if m is not None:
                 filesystem.move(m.temp_path, f"{root}/{m.final_name}")
+        if self.overwrite:
+            # Earlier runs' files stay as they are; readers take the newest run that left a mark.
+            with filesystem.open_output_stream(f"{root}/{RUN_MARK}{time.time_ns():020d}-{self.job}"):
+                pass
         filesystem.delete_dir(f"{root}/_temporary/{self.job}")
         _remove_if_empty(filesystem, f"{root}/_temporary")
 
@@ -110,6 +115,11 @@ def write_avro(df: DataFrame, path: str, avro_schema: str, codec: str = "deflate
                files: int = 0) -> None:
     """Write ``df`` as Avro containers with writer schema ``avro_schema``.
 
+    ``read_avro`` then returns these records only, also after a rerun into the
+    same folder. No earlier file is changed or removed: a run leaves a mark, and
+    the reader skips the files of marked runs before the newest. Other readers
+    see all files, so give them a fresh folder or remove old runs yourself.
+
     ``files > 0`` writes at most that many files (a shuffle to that many
     partitions; empty partitions still write an empty container); ``0`` keeps
     the DataFrame's own partitioning.
@@ -117,5 +127,5 @@ def write_avro(df: DataFrame, path: str, avro_schema: str, codec: str = "deflate
     register(df.sparkSession)
     if files > 0:
         df = df.repartition(files)
-    (df.write.format("cairn_avro").mode("append").option("path", path)
+    (df.write.format("cairn_avro").mode("overwrite").option("path", path)
      .option("avroschema", avro_schema).option("codec", codec).save())

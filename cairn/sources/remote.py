@@ -56,6 +56,10 @@ class _Connections:
             self.open[host] = self.connect(host)
         return self.open[host]
 
+    def drop(self, host: str) -> None:
+        """Forget a connection that failed, so the next call opens a new one."""
+        self.open.pop(host, None)
+
     def close(self) -> None:
         for c in self.open.values():
             try:
@@ -64,10 +68,29 @@ class _Connections:
                 pass
 
 
+def _list_folder(conns: _Connections, host: str, folder: str, attempts: int = 3) -> list:
+    """A folder's entries; none if the server says that it does not exist.
+
+    Other failures are tried again on a new connection and then fail the task,
+    since a listing without the folder's files would look complete.
+    """
+    for attempt in range(attempts):
+        try:
+            return list(conns.get(host).mlsd(folder or "/", facts=["type", "size", "modify"]))
+        except Exception as error:
+            if str(error).startswith("550"):
+                return []
+            conns.drop(host)
+            if attempt == attempts - 1:
+                raise
+    return []
+
+
 def list_remote(requests: DataFrame, connect=anonymous_ftp, partitions: int | None = None) -> DataFrame:
     """Entries of every distinct requested (host, directory), listed on executors.
 
-    A directory that cannot be listed gives no rows. Directories are spread
+    A directory that does not exist gives no rows; any other error that lasts
+    fails the job. Directories are spread
     by hash over tasks, so one busy server does not land in one task.
     """
     ship_package(requests.sparkSession)
@@ -83,10 +106,7 @@ def list_remote(requests: DataFrame, connect=anonymous_ftp, partitions: int | No
             for batch in batches:
                 rows = []
                 for host, folder in zip(batch.column("host").to_pylist(), batch.column("dir").to_pylist()):
-                    try:
-                        entries = list(conns.get(host).mlsd(folder or "/", facts=["type", "size", "modify"]))
-                    except Exception:
-                        continue
+                    entries = _list_folder(conns, host, folder)
                     for name, facts in entries:
                         kind = facts.get("type", "file")
                         if kind in ("cdir", "pdir") or name in (".", ".."):
@@ -140,6 +160,7 @@ def ftp_copy(plan: DataFrame, dest_root: str | None = None, connect=anonymous_ft
                             filesystem.move(temp, target)
                             nbytes = written[0]
                         except Exception as e:
+                            conns.drop(server.lower())
                             status, nbytes, error = "failed", 0, f"{type(e).__name__}: {e}"
                             try:
                                 filesystem.delete_file(temp)
@@ -160,8 +181,8 @@ def list_storage(dirs: DataFrame, dir_col: str = "dir", partitions: int | None =
     Directories are spread over tasks by hash; each task lists its folders
     through ``pyarrow.fs`` (one level, directories and empty files included),
     so the listing never passes through the Spark driver. ``server`` is the
-    URI authority (empty for local folders). A folder that cannot be listed
-    gives no rows.
+    URI authority (empty for local folders). A folder that does not
+    exist gives no rows; other errors fail the job.
     """
     ship_package(dirs.sparkSession)
     n = partitions or dirs.sparkSession.sparkContext.defaultParallelism
@@ -182,7 +203,7 @@ def list_storage(dirs: DataFrame, dir_col: str = "dir", partitions: int | None =
                 try:
                     filesystem, inner = filesystem_for(folder)
                     infos = filesystem.get_file_info(pafs.FileSelector(inner.rstrip("/") or "/"))
-                except (OSError, ValueError):
+                except FileNotFoundError:
                     continue
                 for i in infos:
                     path = "/" + i.path.lstrip("/") if server or not i.path.startswith("/") else i.path

@@ -62,3 +62,42 @@ def test_group_sorted_keeps_repeats(spark):
     df = spark.createDataFrame([("k", 2, "b"), ("k", 1, "z"), ("k", 2, "b"), ("m", 0, None)], "k string, t long, s string")
     got = {r.k: [tuple(x) for x in r.items] for r in group_sorted(df, "k", ["t", "s"], "items").collect()}
     assert got == {"k": [(1, "z"), (2, "b"), (2, "b")], "m": [(0, None)]}
+
+
+def test_only_whole_json_objects_are_accepted(spark):
+    """The faulty lines are made up for this test."""
+    from cairn.sources import joblog as L
+    good = ['{"job_id":"a"}', ' {"job_id":"a","x":[1,{"b":2}],"y":{}} \r', '{}', '{"x":"],\\"end\\":1"}']
+    bad = ['{"job_id":"a"} {"job_id":"b"}', '{"job_id":"a"}}', "{'job_id':'a'}", '{"job_id":NaN}', '{"job_id":"a"} // note',
+           '{"a":1}],"x":[{"b":2}', '{"a":1},{"b":2}', '[{"a":1}]', "null", "5", "", "  ", '{"a":1', None]
+    lines = spark.createDataFrame([(i, x) for i, x in enumerate(good + bad)], "line_id long, line string")
+    ok = {r.line_id for r in L.with_parsed(lines).where("_ok").select("line_id").collect()}
+    assert ok == set(range(len(good)))
+
+
+def test_fractions_of_a_millisecond_are_cut_off(spark):
+    from cairn.sources import joblog as L
+    lines = spark.createDataFrame([(f'{{"timestamp_ms":{x}}}',) for x in ("1427604800205.99999", '"1427604800205.9"', "-1.5", "7", '"n/a"')],
+                                  "line string")
+    assert [r.timestamp_ms for r in L.parse_lines(lines).collect()] == [1427604800205, 1427604800205, -1, 7, None]
+
+
+def test_avro_rerun_is_read_without_the_earlier_records(spark, tmp_path):
+    from cairn import schemas
+    from cairn.sources import avro
+    rows = lambda n: spark.range(n).selectExpr("CAST(id AS INT) AS left_value")
+    for n, parts in ((100, 6), (40, 2), (40, 2)):
+        avro.write_avro(rows(n).repartition(parts), str(tmp_path), schemas.AVRO_LEFT)
+        got = avro.read_avro(spark, str(tmp_path), schemas.AVRO_LEFT)
+        assert sorted(r.left_value for r in got.collect()) == list(range(n))
+
+
+def test_avro_rerun_leaves_all_earlier_files_alone(spark, tmp_path):
+    from cairn import schemas
+    from cairn.sources import avro
+    (tmp_path / "someone-elses.avro").write_bytes(b"not ours")
+    write = lambda n: avro.write_avro(spark.range(n).selectExpr("CAST(id AS INT) AS left_value"), str(tmp_path), schemas.AVRO_LEFT)
+    write(30)
+    before = {p.name: p.read_bytes() for p in tmp_path.iterdir() if p.is_file()}
+    write(5)
+    assert before.items() <= {p.name: p.read_bytes() for p in tmp_path.iterdir() if p.is_file()}.items()
