@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cairn.llm.common import in_row_slices, lower_ascii, saved
+from cairn.llm.common import as_bytes, in_row_slices, lower_ascii, saved
 from cairn.session import ship_package
 
 HEAD_CHARS = 32
@@ -41,14 +41,7 @@ def group_equal_texts(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    ship_package(docs.sparkSession)
-    # The row that stays is the last of its run.
-    by_id = F.col("doc_id").asc_nulls_first() if keep == "largest" else F.col("doc_id").desc_nulls_first()
-    order = [F.col("head").asc(), F.col("text_sha256").asc(), by_id]
-    runs = saved(docs.select("doc_id", lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
-                 .select("doc_id", "text", F.sha2("text", 256).alias("text_sha256"),
-                         F.substring("text", 1, HEAD_CHARS).alias("head"))
-                 .repartitionByRange(*order).sortWithinPartitions(*order)
+    runs = saved(_sorted_by_text(docs.select("doc_id", lower_ascii(F.coalesce("text", F.lit(""))).alias("text")), keep)
                  .select("doc_id", "text_sha256", "text").mapInArrow(_find_runs, from_arrow_schema(_RUN_COLUMNS)), "equal-texts")
 
     # A run at the edge of a task goes on in the next one if that begins with the same text.
@@ -66,6 +59,61 @@ def group_equal_texts(docs: DataFrame, keep: str = "smallest") -> DataFrame:
                     "text_sha256"))
 
 
+def _sorted_by_text(docs: DataFrame, keep: str) -> DataFrame:
+    """Rows with their digest, range-partitioned and sorted; the row that stays is the last of its equals."""
+    ship_package(docs.sparkSession)
+    text = lower_ascii(F.coalesce("text", F.lit("")))
+    by_id = F.col("doc_id").asc_nulls_first() if keep == "largest" else F.col("doc_id").desc_nulls_first()
+    order = [F.col("head").asc(), F.col("text_sha256").asc(), by_id]
+    return (docs.withColumns({"text_sha256": F.sha2(text, 256), "head": F.substring(text, 1, HEAD_CHARS)})
+            .repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def keep_one_of_equal_texts(docs: DataFrame, keep: str = "smallest") -> DataFrame:
+    """The rows of ``docs`` that ``group_equal_texts`` keeps, with all their columns.
+
+    The sort carries whole rows, so nothing is joined back to them. Of rows that
+    repeat an id and a text, one stays.
+    """
+    whole = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")),
+                                                   F.lit(0).alias("_")).alias("rest"))
+    ordered = _sorted_by_text(whole, keep).select("doc_id", "text", "rest", "text_sha256")
+    lasts = saved(ordered.select("*", F.lit(0).alias("part"), F.lit(False).alias("first"), F.lit(False).alias("last"))
+                  .mapInArrow(_last_of_runs, ordered.withColumns(
+                      {"part": F.lit(0), "first": F.lit(False), "last": F.lit(False)}).schema), "distinct-texts")
+    # The last text of a task goes on in the next one if that begins with it. One row for each task.
+    edges = lasts.filter("first OR last").groupBy("part").agg(
+        F.max(F.when(F.col("first"), F.col("text_sha256"))).alias("begins"),
+        F.max(F.when(F.col("last"), F.col("text_sha256"))).alias("ends"))
+    goes_on = (edges.withColumn("next", F.lead("begins").over(Window.orderBy("part"))).filter("ends = next")
+               .select("part", F.lit(True).alias("last")))
+    return (lasts.join(F.broadcast(goes_on), ["part", "last"], "left_anti")
+            .select(*(F.col(c) if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in docs.columns)))
+
+
+def _last_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last row of each run of equal texts in a sorted partition; the first and the last of these are marked."""
+    part, first, held, held_text = TaskContext.get().partitionId(), True, None, None
+
+    def marked(rows: pa.RecordBatch, last: bool) -> pa.RecordBatch:
+        nonlocal first
+        n = rows.num_rows
+        marks = [pa.repeat(pa.scalar(part, pa.int32()), n), pa.array([first and i == 0 for i in range(n)], pa.bool_()),
+                 pa.array([last] * n, pa.bool_())]
+        first = first and not n
+        return pa.RecordBatch.from_arrays([*rows.columns[:4], *marks], rows.schema.names)
+
+    for batch in in_row_slices(batches, 1000):
+        texts = [(t or b"").lower() for t in as_bytes(batch.column("text"))]
+        if held is not None and held_text != texts[0]:
+            yield marked(held, False)
+        ends = [i for i, (a, b) in enumerate(zip(texts, texts[1:])) if a != b]
+        yield marked(batch.take(pa.array(ends, pa.int64())), False)
+        held, held_text = batch.slice(len(texts) - 1), texts[-1]
+    if held is not None:
+        yield marked(held, True)
+
+
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of a sorted partition with the facts of their run of equal texts.
 

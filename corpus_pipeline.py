@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.common import free_name, lower_ascii, saved
+from cairn.llm.common import free_name, saved
 from cairn.llm.decontamination import find_benchmark_text, is_contaminated
-from cairn.llm.exact_dedup import group_equal_texts
+from cairn.llm.exact_dedup import keep_one_of_equal_texts
 from cairn.llm.jobs import byte_tokenizer
 from cairn.llm.packing import pack
 from cairn.llm.simhash import near_duplicate_groups
@@ -29,19 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the smallest id."""
-    groups = saved(group_equal_texts(docs).filter("group_size > 1"), "copies")
-    dropped = saved(groups.filter("NOT kept").select("doc_id", "text_sha256").distinct(), "dropped-copies")
-    digest = F.sha2(lower_ascii(F.coalesce(docs["text"], F.lit(""))), 256)
-    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"])
-    rest = docs.join(dropped, same, "left_anti")
-    # A row repeated with its id is dropped and kept at once: one of these rows stays.
-    repeated = saved(dropped.intersect(groups.filter("kept").select("doc_id", "text_sha256")), "repeated-rows")
-    if repeated.isEmpty():
-        return rest
-    same = docs["doc_id"].eqNullSafe(repeated["doc_id"]) & (digest == repeated["text_sha256"])
-    column = free_name(docs, "digest")
-    once = docs.join(repeated, same, "left_semi").withColumn(column, digest).dropDuplicates(["doc_id", column])
-    return rest.unionByName(once.drop(column))
+    return keep_one_of_equal_texts(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,6 +51,17 @@ def test_equal_texts(spark, docs, keep):
         assert [r.doc_id for r in own if r.kept] == [best]
 
 
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_one_row_of_equal_texts_stays_whole(spark, docs, keep):
+    rows = docs + [(1000 + i, "one text that fills many tasks") for i in range(400)]
+    frame = spark.createDataFrame([(*r, str(r[0]), [1]) for r in rows], SCHEMA + ", head string, part array<int>").repartition(5)
+    got = exact_dedup.keep_one_of_equal_texts(frame, keep)
+    assert got.schema.names == frame.schema.names
+    kept = exact_dedup.group_equal_texts(frame, keep).filter("kept").collect()
+    assert sorted((str(r.doc_id), r.head) for r in got.collect()) == sorted((str(r.doc_id), str(r.doc_id)) for r in kept)
+    assert exact_dedup.keep_one_of_equal_texts(frame.limit(0)).count() == 0
+
+
 def plain_fingerprint(text, k):
     w = lower(text).split()
     shingles = [b" ".join(w[i:i + k]) for i in range(max(1, len(w) - k + 1))] if w else []
