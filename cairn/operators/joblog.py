@@ -9,12 +9,12 @@ can be all three. Status text is compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.operators.keyed import latest, latest_by_key
+from cairn.operators.keyed import latest, latest_by_key, with_next
 from cairn.schemas import STATUS
-from cairn.functions.time import DAY_MS, floor_to
+from cairn.functions.time import DAY_MS, HOUR_MS, floor_to
 
 
 def is_create() -> Column:
@@ -193,3 +193,72 @@ def summary_by_project(summary: DataFrame) -> DataFrame:
         F.count("workflow_status").alias("with_workflow_status"),
         F.count("job_status").alias("with_job_status"),
     )
+
+
+def job_status_durations(messages: DataFrame) -> DataFrame:
+    """Per job and status, the time spent in it, and since when the current one has lasted.
+
+    An event lasts until the job's next one. ``open_since_ms`` is set for the
+    status of the job's last event only: the start of its unbroken run.
+    """
+    events = with_next(job_status_events(messages), "job_id", "timestamp_ms", "status")
+    next_ms = F.col("next.timestamp_ms")
+    spent = events.groupBy("job_id", "status").agg(
+        F.coalesce(F.sum(next_ms - F.col("timestamp_ms")), F.lit(0)).alias("duration_ms"),
+        F.min("timestamp_ms").alias("_first"),
+        F.max(F.struct(F.col("timestamp_ms").alias("at"), F.col("status"), next_ms.alias("next"))).alias("_last"))
+    # The current run began right after the last event that had another status.
+    by_last = Window.partitionBy("job_id").orderBy(F.desc("_last"))
+    return (spent.withColumn("_rank", F.row_number().over(by_last))
+            .withColumn("_run", F.coalesce(F.lead("_last").over(by_last)["next"], F.col("_first")))
+            .select("job_id", "status", "duration_ms", F.when(F.col("_rank") == 1, F.col("_run")).alias("open_since_ms")))
+
+
+def _request(text: Column) -> Column:
+    """A create request as a variant; null unless it is one JSON object."""
+    only = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    request = F.when(F.size(only) == 1, F.get(only, F.lit(0)))
+    return F.when(F.schema_of_variant(request).startswith("OBJECT"), request)
+
+
+def step_kind_outcomes(messages: DataFrame) -> DataFrame:
+    """Jobs per kind of processing step they use and latest job status (null for none)."""
+    steps = F.try_variant_get(_request(F.col("create_workflow_job_request")), "$.job.steps", "array<variant>")
+    kind = F.try_variant_get("step", "$.kind", "variant")
+    used = (_keyed(messages).where(is_create()).select("job_id", F.explode(steps).alias("step"))
+            .where(F.schema_of_variant(kind) == "STRING")
+            .select("job_id", F.try_variant_get("step", "$.kind", "string").alias("kind")).distinct())
+    return (used.join(latest_job_status(messages).select("job_id", "status"), "job_id", "left")
+            .groupBy("kind", "status").agg(F.count(F.lit(1)).alias("jobs")))
+
+
+def worker_demand_by_hour(messages: DataFrame) -> DataFrame:
+    """Per hour and machine type, the running jobs and the workers they asked for.
+
+    A job runs from its first to its last message. It adds its workers in the
+    first hour and takes them off after the last, so a long job costs two rows
+    instead of one per hour; running sums over the hours give the demand.
+    """
+    text = F.col("create_workflow_job_request")
+    asked = F.when(_request(text).isNotNull(), F.struct("timestamp_ms", text.alias("request")))
+    jobs = (_keyed(messages).groupBy("job_id")
+            .agg(F.min("timestamp_ms").alias("first"), F.max("timestamp_ms").alias("last"), F.max(asked).alias("asked"))
+            .where(F.col("first").isNotNull() & F.col("asked").isNotNull()))
+    pools = F.try_variant_get(F.try_parse_json("asked.request"), "$.job.environment.worker_pools", "array<variant>")
+    per_type = (jobs.select("job_id", "first", "last", F.explode(pools).alias("pool"))
+                .groupBy("job_id", "first", "last", F.try_variant_get("pool", "$.machine_type", "string").alias("machine_type"))
+                .agg(F.sum(F.coalesce(F.try_variant_get("pool", "$.num_workers", "bigint"), F.lit(0))).alias("workers")))
+
+    def change(at: Column, sign: int) -> Column:
+        return F.struct(at.alias("hour"), F.lit(sign).alias("jobs"), (F.col("workers") * sign).alias("workers"))
+
+    changes = F.array(change(floor_to(F.col("first"), HOUR_MS), 1), change(floor_to(F.col("last"), HOUR_MS) + HOUR_MS, -1))
+    by_hour = (per_type.select("machine_type", F.explode(changes).alias("c"))
+               .groupBy("machine_type", "c.hour").agg(F.sum("c.jobs").alias("jobs"), F.sum("c.workers").alias("workers")))
+    in_order = Window.partitionBy("machine_type").orderBy("hour")  # at most one row per hour
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (by_hour.select("machine_type", "hour", F.lead("hour").over(in_order).alias("until"),
+                           F.sum("jobs").over(so_far).alias("jobs"), F.sum("workers").over(so_far).alias("workers"))
+            .where("jobs > 0")
+            .select(F.explode(F.sequence("hour", F.col("until") - HOUR_MS, F.lit(HOUR_MS))).alias("hour_start_ms"),
+                    "machine_type", "jobs", "workers"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.keyed import with_next
 from cairn.operators.windows import assign_windows
 from cairn.functions.time import floor_to
 
@@ -106,3 +107,15 @@ def daily_active_sessions(entries: DataFrame, key: str = "session_id") -> DataFr
         F.count(F.lit(1)).alias("active_sessions"),
         F.count(F.when(F.col("started") == 1, 1)).alias("started_sessions"),
         F.sum("n").alias("entries"))
+
+
+def session_status_flow(entries: DataFrame) -> DataFrame:
+    """How often one status follows another within sessions, and in how many sessions.
+
+    ``next_status`` is null where a session ends. Entries without a status do not count.
+    """
+    moves = with_next(entries.where(F.col("status").isNotNull()), "session_id", "timestamp_ms", "status")
+    per_session = (moves.groupBy("session_id", "status", F.col("next.status").alias("next_status"))
+                   .agg(F.count(F.lit(1)).alias("transitions")))
+    return (per_session.groupBy("status", "next_status")
+            .agg(F.sum("transitions").alias("transitions"), F.count(F.lit(1)).alias("sessions")))

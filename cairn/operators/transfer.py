@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,26 @@ def transfer_manifest(listing: DataFrame, requests: DataFrame) -> DataFrame:
                     F.concat(F.col("_dest"), F.lit("/"), _basename(F.col("path"))).alias("dest_path")))
 
 
+def listing_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Files that are ``new``, ``gone`` or ``changed`` in size or time between two listings.
+
+    Servers match ignoring ASCII case. Of a file listed more than once, the
+    newest entry counts, then the largest. Both listings go through one
+    aggregate, so there is one shuffle and no join.
+    """
+    def files(listing: DataFrame, side: str) -> DataFrame:
+        return listing.where(~F.col("is_dir")).select(
+            F.translate("server", ascii_uppercase, ascii_lowercase).alias("server"), "path",
+            F.struct("modified_ms", "size_bytes").alias(side))
+
+    found = (files(earlier, "old").unionByName(files(later, "new"), allowMissingColumns=True)
+             .groupBy("server", "path").agg(F.max("old").alias("old"), F.max("new").alias("new")))
+    change = (F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone").otherwise("changed"))
+    return (found.where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("server", "path", change.alias("change"), F.col("old.size_bytes").alias("old_size_bytes"),
+                    F.col("old.modified_ms").alias("old_modified_ms"), "new.size_bytes", "new.modified_ms"))
+
+
 def transfer_clashes(manifest: DataFrame) -> DataFrame:
     """Destinations that two or more distinct (server, source_path) sources map to."""
     sources = manifest.select("dest_path", "server", "source_path").distinct()

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from cairn.operators import approx as A
 from cairn.operators import joblog as J
 from cairn.plans.summary_table import merge_lines, merge_lines_by, read_summary
 from cairn.plans.io import output_dir, write_table
 from cairn.sources import joblog as L
+from cairn.schemas import JOB_SUMMARY, LOG_LINE
 from cairn.tables import read_table
 from cairn.functions.time import DAY_MS, floor_to
 
@@ -72,6 +72,18 @@ def job_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.job_status_history(_messages(spark, tables_dir))
 
 
+def job_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.job_status_durations(_messages(spark, tables_dir))
+
+
+def step_kind_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.step_kind_outcomes(_messages(spark, tables_dir))
+
+
+def worker_demand_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.worker_demand_by_hour(_messages(spark, tables_dir))
+
+
 def parse_job_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.parse_lines(_lines(spark, tables_dir))
 
@@ -91,31 +103,17 @@ def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summarize_lines(spark: SparkSession, lines: DataFrame, out_dir: str | None = None,
                     name: str = "job_summary_from_log_lines") -> tuple[DataFrame, DataFrame]:
-    """Parse raw lines once; write the summary table and the quarantine.
+    """Write the summary table and the quarantine of raw lines.
 
     Returns (summary, quarantine), read back from ``<out>/summary`` and
-    ``<out>/quarantine``. One parse feeds both outputs: a compact projection
-    (the fields the summary needs, and raw columns only for bad lines) is
-    persisted while the two outputs are written.
+    ``<out>/quarantine``. The lines are read once for each: a second parse
+    costs less than keeping them on the executors' disks.
     """
     out = output_dir(spark, name, out_dir)
-    raw = ["line_id", "source_file", "arrival_ts", "line"]
-    p = L.with_parsed(lines)
-    compact = p.select(
-        "_ok",
-        *[F.when(~F.col("_ok"), F.col(c)).alias(c) for c in raw],
-        *L.message_columns(),
-    ).withColumn("create_workflow_job_request",
-                 F.when(F.col("create_workflow_job_request").isNotNull(), F.lit("")))
-    compact = compact.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (compact.where(~F.col("_ok")).select(*raw).dropDuplicates(["line_id"])
-         .write.mode("overwrite").parquet(f"{out}/quarantine"))
-        messages = compact.where(F.col("_ok"))
-        J.job_summary(messages).write.mode("overwrite").parquet(f"{out}/summary")
-    finally:
-        compact.unpersist()
-    return spark.read.parquet(f"{out}/summary"), spark.read.parquet(f"{out}/quarantine")
+    L.malformed_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    J.job_summary(L.parse_lines(lines, keep=[])).write.mode("overwrite").parquet(f"{out}/summary")
+    return (spark.read.schema(JOB_SUMMARY).parquet(f"{out}/summary"),
+            spark.read.schema(LOG_LINE).parquet(f"{out}/quarantine"))
 
 
 def job_summary_from_log_lines(spark: SparkSession, tables_dir: str,
@@ -125,6 +123,12 @@ def job_summary_from_log_lines(spark: SparkSession, tables_dir: str,
     return summary
 
 
+def job_summary_from_text_logs(spark: SparkSession, logs_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The job summary of the text log files in ``logs_dir``; bad lines go to the quarantine."""
+    summary, _ = summarize_lines(spark, L.read_text_logs(spark.read, logs_dir), out_dir, "job_summary_from_text_logs")
+    return summary
+
+
 def _summary_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = L.parse_lines(_lines(spark, tables_dir), keep=[])
     return J.job_summary(messages)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cairn.sources import avro as AV
 from cairn.tables import read_table
 
 LEFT, RIGHT, UNION = "records.Left", "records.Right", "records.Left|records.Right"
+JOB_MESSAGE = "records.jobs.JobLogMessage"
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +130,7 @@ def job_summary_from_avro(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Job summary over JobLogMessage container files (fields matched by name)."""
     files = _files(spark, tables_dir)
     out = output_dir(spark, "job_summary_from_avro", out_dir)
-    _write_failed(spark, files, ["records.jobs.JobLogMessage"], out)
+    _write_failed(spark, files, [JOB_MESSAGE], out)
     msgs = AV.decode_files(files, SC.AVRO_JOB_LOG_MESSAGE)
     return J.job_summary(msgs)
 
@@ -143,3 +146,26 @@ def avro_schema_census(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(~F.col("ok"), 1)).alias("failed_files"),
         F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"))
+
+
+def upgrade_job_messages(spark: SparkSession, files: DataFrame, out: str, files_out: int = 0) -> DataFrame:
+    """Rewrite job message files under version 2 of their schema, as at most
+    ``files_out`` Avro files (0: one per partition), and read them back.
+
+    ``files`` comes from a table of file contents or, for a path pattern, from
+    ``cairn.sources.avro.read_files``. Files that do not decode to their end are
+    listed in ``<out>/failed_files``. A rerun replaces what readers see.
+    """
+    _write_failed(spark, files, [JOB_MESSAGE], out)
+    upgraded = AV.decode_files(files, SC.AVRO_JOB_LOG_MESSAGE).select(
+        "project_id", "job_id", "job_status", "timestamp_ms", "workflow_status",
+        F.col("create_workflow_job_request").alias("create_request"), F.lit(2).alias("schema_version"))
+    AV.write_avro(upgraded, f"{out}/messages", SC.AVRO_JOB_LOG_MESSAGE_2, files=files_out)
+    return AV.read_avro(spark, f"{out}/messages", SC.AVRO_JOB_LOG_MESSAGE_2)
+
+
+def avro_archive_upgrade(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         pattern: str = "*.avro", files_out: int = 0) -> DataFrame:
+    """``upgrade_job_messages`` over the archived files whose path matches ``pattern``."""
+    files = _files(spark, tables_dir).where(F.col("path").rlike(fnmatch.translate(pattern)))
+    return upgrade_job_messages(spark, files, output_dir(spark, "avro_archive_upgrade", out_dir), files_out)

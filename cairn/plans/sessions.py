@@ -55,6 +55,10 @@ def daily_active_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.daily_active_sessions(_entries(spark, tables_dir))
 
 
+def session_status_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.session_status_flow(_entries(spark, tables_dir))
+
+
 def window_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry in each two-hour window, advancing hourly, that contains it."""
     e = _entries(spark, tables_dir)

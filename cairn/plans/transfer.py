@@ -34,6 +34,11 @@ def transfer_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.transfer_clashes(transfer_manifest(spark, tables_dir))
 
 
+def transfer_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed on the servers between ``earlier_listing`` and ``remote_files``."""
+    return X.listing_changes(read_table(spark, tables_dir, "earlier_listing"), read_table(spark, tables_dir, "remote_files"))
+
+
 def run_transfer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                  max_passes: int = 1, dest_root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Copy every manifest file; retry failed copies up to ``max_passes`` passes.

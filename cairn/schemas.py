@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import types as T
 
 # A (timestamp, status) pair, the value of a latest-status column.
@@ -95,3 +97,14 @@ AVRO_WINDOW_POINTS = (
     '{"name": "max_timestamp", "type": "long"}]}')
 AVRO_SUM = ('{"type": "record", "name": "LeftSum", "namespace": "records", "fields": ['
             '{"name": "left_value", "type": "int"}, {"name": "total", "type": "long"}]}')
+
+# The next version of the job log message: without the unused job name, and with
+# a shorter name for the create request.
+AVRO_JOB_LOG_MESSAGE_2 = json.dumps({"type": "record", "name": "JobLogMessage", "namespace": "records.jobs", "fields": [
+    {"name": "project_id", "type": ["null", "string"], "default": None},
+    {"name": "job_id", "type": ["null", "string"], "default": None},
+    {"name": "job_status", "type": ["null", "string"], "default": None},
+    {"name": "timestamp_ms", "type": ["null", "long"], "default": None},
+    {"name": "workflow_status", "type": ["null", "string"], "default": None},
+    {"name": "create_request", "type": ["null", "string"], "default": None, "aliases": ["create_workflow_job_request"]},
+    {"name": "schema_version", "type": "int", "default": 2}]})

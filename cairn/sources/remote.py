@@ -13,6 +13,7 @@ and ``quit()`` (``ftplib.FTP`` by default, logged in anonymously).
 from __future__ import annotations
 
 import uuid
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -68,6 +69,31 @@ class _Connections:
                 pass
 
 
+_LIST_LINE = re.compile(r"([-dl])\S+(?:\s+\S+){3}\s+(\d+)\s+\S+\s+\S+\s+\S+ (.+)")
+
+
+def _entries(client, folder: str) -> list:
+    """(name, facts) of a folder's entries, also from servers that do not know MLSD.
+
+    Those give a Unix-style listing; its times have no year or no minutes, so
+    each file's time is asked for.
+    """
+    try:
+        return list(client.mlsd(folder, facts=["type", "size", "modify"]))
+    except Exception as error:
+        if str(error)[:3] not in ("500", "502"):
+            raise
+    lines: list[str] = []
+    client.retrlines(f"LIST {folder}", lines.append)
+    entries = []
+    for kind, size, name in (m.groups() for m in map(_LIST_LINE.fullmatch, lines) if m):
+        facts = {"type": "dir" if kind == "d" else "file", "size": size}
+        if kind == "-":
+            facts["modify"] = client.sendcmd(f"MDTM {folder.rstrip('/')}/{name}")[4:]
+        entries.append((name, facts))
+    return entries
+
+
 def _list_folder(conns: _Connections, host: str, folder: str, attempts: int = 3) -> list:
     """A folder's entries; none if the server says that it does not exist.
 
@@ -76,7 +102,7 @@ def _list_folder(conns: _Connections, host: str, folder: str, attempts: int = 3)
     """
     for attempt in range(attempts):
         try:
-            return list(conns.get(host).mlsd(folder or "/", facts=["type", "size", "modify"]))
+            return _entries(conns.get(host), folder or "/")
         except Exception as error:
             if str(error).startswith("550"):
                 return []

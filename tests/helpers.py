@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import Row
 
 TABLES = ["job_log_lines", "job_messages", "log_entries", "points", "left_records", "right_records",
-          "mixed_records", "avro_files", "transfer_requests", "remote_files"]
+          "mixed_records", "avro_files", "transfer_requests", "remote_files", "earlier_listing"]
 
 
 def canon(v):

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from cairn import schemas as SC
 from cairn.plans import records as P
 from cairn.sources import avro as AV
+
+from tests.helpers import multiset
 from cairn.sources.avro import codec as C
 
 ALL_TYPES = json.dumps({
@@ -229,3 +231,17 @@ def test_union_column_round_trips_through_writer(spark, tmp_path):
     AV.write_avro(df, str(tmp_path / "u"), schema, files=1)
     back = AV.read_avro(spark, str(tmp_path / "u"), schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_archive_upgrade_keeps_every_message(spark, sf001, tmp_path):
+    out = str(tmp_path / "upgrade")
+    for _ in range(2):  # a rerun replaces the first output
+        got = P.avro_archive_upgrade(spark, sf001, out, files_out=2)
+    assert got.columns == ["project_id", "job_id", "job_status", "timestamp_ms", "workflow_status",
+                           "create_request", "schema_version"]
+    kept = got.columns[:5]
+    want = (AV.decode_files(spark.read.parquet(f"{sf001}/avro_files.parquet"), SC.AVRO_JOB_LOG_MESSAGE)
+            .select(*kept, "create_workflow_job_request", F.lit(2)))
+    assert want.count() > 0
+    assert multiset(got.collect()) == multiset(want.collect())
+    assert P.avro_archive_upgrade(spark, sf001, str(tmp_path / "none"), pattern="*.txt").count() == 0

@@ -1,7 +1,12 @@
 """Physical plans: one shuffle for the summary and the sessions, filters and
 column pruning at the scan, and no Python stage in the built-in operators."""
 
+import json
+from datetime import datetime
+
 from cairn.plans import joblog, sessions
+from cairn.plans.summary_table import fold_changes, merge_lines, read_quarantine, read_summary
+from cairn.schemas import LOG_LINE
 
 
 def plan(df) -> str:
@@ -46,3 +51,40 @@ def test_upsert_day_by_day_equals_one_pass(spark, tmp_path):
     again = multiset(P.job_summary_upsert(spark, small, str(tmp_path / "daily"), day_by_day=True).collect())
     assert one == daily == again
     assert one == multiset(P.job_summary_from_log_lines(spark, small, str(tmp_path / "b")).collect())
+
+
+def _line(i, job, status, at):
+    """A made-up log line."""
+    text = json.dumps({"job_id": job, "job_status": status, "timestamp_ms": at})
+    return i, "f", datetime(2026, 3, 1), text
+
+
+def test_folding_keeps_the_table_and_its_earlier_states(spark, tmp_path):
+    table = str(tmp_path / "summary")
+
+    def merge(day, *lines):
+        merge_lines(table, spark.createDataFrame([_line(*x) for x in lines], LOG_LINE), str(day))
+
+    def now(**through):
+        return {r.job_id: r.job_status.status for r in read_summary(spark, table, **through).collect()}
+
+    merge(9, (1, "a", "NEW", 1), (2, "b", "NEW", 1))
+    merge(10, (3, "a", "DONE", 5))
+    fold_changes(spark, table)
+    assert now() == {"a": "DONE", "b": "NEW"}
+    assert now(through=9) == {"a": "NEW", "b": "NEW"}
+    merge(9, (1, "a", "NEW", 1), (2, "b", "NEW", 1), (4, "b", "FAILED", 2))  # a late line of a folded day
+    assert now() == {"a": "DONE", "b": "FAILED"}
+    merge(11, (5, "c", "NEW", 7))
+    fold_changes(spark, table)
+    assert now() == {"a": "DONE", "b": "FAILED", "c": "NEW"}
+    assert now(through=10) == {"a": "DONE", "b": "FAILED"}
+
+
+def test_summary_without_valid_or_without_bad_lines(spark, tmp_path):
+    good = spark.createDataFrame([_line(1, "a", "NEW", 1)], LOG_LINE)
+    bad = spark.createDataFrame([(1, "f", datetime(2026, 3, 1), "cut")], LOG_LINE)
+    for name, lines, counts in [("good", good, (1, 0)), ("bad", bad, (0, 1)), ("none", good.limit(0), (0, 0))]:
+        table = str(tmp_path / name)
+        merge_lines(table, lines, "1")
+        assert (read_summary(spark, table).count(), read_quarantine(spark, table).count()) == counts

@@ -58,3 +58,30 @@ def test_list_storage_includes_dirs_and_empty_files(spark, tmp_path):
     dirs = spark.createDataFrame([(str(tmp_path / "d"),), (str(tmp_path / "missing"),)], "dir string")
     got = sorted((r.path.rsplit("/", 1)[1], r.size_bytes, r.is_dir) for r in remote.list_storage(dirs).collect())
     assert got == [("a.bin", 5, False), ("b.txt", 0, False), ("sub", 0, True)]
+
+
+def test_listing_from_a_server_without_mlsd(spark):
+    class OldServer:
+        """A made-up FTP client whose server knows only plain listings."""
+
+        def __init__(self, host):
+            pass
+
+        def mlsd(self, folder, facts=None):
+            raise OSError("500 unknown command")
+
+        def retrlines(self, command, callback):
+            assert command == "LIST /a"
+            for line in ["total 2", "-rw-r--r-- 1 ftp ftp 5 Mar  1 12:00 x y.bin", "drwxr-xr-x 2 ftp ftp 4096 Mar  1  2025 sub"]:
+                callback(line)
+
+        def sendcmd(self, command):
+            assert command == "MDTM /a/x y.bin"
+            return "213 20260301120000"
+
+        def quit(self):
+            pass
+
+    requests = spark.createDataFrame([("ftp://h/a/",)], "source_uri string")
+    got = sorted(tuple(r) for r in remote.list_remote(requests, connect=OldServer).collect())
+    assert got == [("h", "/a/sub", True, 4096, 0), ("h", "/a/x y.bin", False, 5, 1772366400000)]

@@ -18,7 +18,7 @@ from cairn.sources import joblog as L
 def test_json_text_files(spark, tmp_path):
     # Made-up log lines for the test.
     (tmp_path / "a.jsonl").write_text('{"job_id":"j","timestamp_ms":5,"job_status":"ok"}\n\n{"job_id":"k"\n')
-    df = L.read_json_text(spark, str(tmp_path / "*.jsonl"))
+    df = L.read_text_logs(spark.read, str(tmp_path / "*.jsonl"))
     msgs, bad = L.split_parsed(df)
     assert [(r.job_id, r.timestamp_ms, r.job_status) for r in msgs.collect()] == [("j", 5, "ok")]
     assert sorted(r.line for r in bad.collect()) == ["", '{"job_id":"k"']
