@@ -10,7 +10,8 @@ sequence can be short.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,10 @@ SEQUENCE = 1024
 #: How byte-level BPE of this vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Characters of white space beyond which a run is encoded apart.
+LONG_RUN = 100_000
+_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
 
 @dataclass(frozen=True)
 class ByteTokenizer:
@@ -37,10 +42,31 @@ class ByteTokenizer:
     special: dict[str, int]
     split: str = SPLIT
 
-    def load(self) -> tiktoken.Encoding:
+    def load(self) -> Callable[[str], np.ndarray]:
+        """A function from a text to its token ids.
+
+        The split looks ahead after white space and fails on runs of about a
+        million characters. Such a run is one piece but for its last character,
+        which belongs to a word that follows, so long runs are encoded apart.
+        """
         lines = (line.split() for line in self.ranks.splitlines())
-        return tiktoken.Encoding("bytes", pat_str=self.split, special_tokens=self.special,
-                                 mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encoding = tiktoken.Encoding("bytes", pat_str=self.split, special_tokens=self.special, mergeable_ranks=ranks)
+        unsplit = tiktoken.Encoding("runs", pat_str=r"\s+", special_tokens={}, mergeable_ranks=ranks)
+        special = tuple(self.special)
+
+        def encode(text: str) -> np.ndarray:
+            parts, done = [], 0
+            for run in _SPACE.finditer(text) if len(text) > LONG_RUN else ():
+                if run.end() - run.start() > LONG_RUN:
+                    last = run.end() == len(text) or text.startswith(special, run.end())
+                    end = run.end() if last else run.end() - 1
+                    parts += [encoding.encode_to_numpy(text[done:run.start()], allowed_special="all"),
+                              unsplit.encode_to_numpy(text[run.start():end])]
+                    done = end
+            return np.concatenate([*parts, encoding.encode_to_numpy(text[done:], allowed_special="all")])
+
+        return encode
 
 
 def pack(docs: DataFrame, tokenizer: ByteTokenizer, length: int = SEQUENCE, end_id: int = 0) -> DataFrame:
@@ -58,10 +84,10 @@ def pack(docs: DataFrame, tokenizer: ByteTokenizer, length: int = SEQUENCE, end_
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, before = shared.value.load(), TaskContext.get().partitionId(), 0
+        encode, part, before = shared.value.load(), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in in_row_slices(batches, 500):
-            ids = [encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+            ids = [encode(text or "").astype("<u4").tobytes() + end
                    for text in batch[1].to_pylist()]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             begins = before + np.cumsum(sizes) - sizes

@@ -141,6 +141,18 @@ def test_packing_round_trip(spark, docs):
     assert {k: sorted(v) for k, v in texts.items()} == {k: sorted(v) for k, v in want.items()}
 
 
+def test_long_white_space_has_the_same_tokens(monkeypatch):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = jobs.byte_tokenizer().load()
+    assert len(encode(" " * 1_200_000 + "end")) > 1  # too long for the split pattern
+    monkeypatch.setattr(packing, "LONG_RUN", 3)
+    for space in (" ", "\n", "\t ", "\u3000"):
+        for text in ("a{}b", "a{}", "{}", "{}1", "{}'s", "a{}<|endoftext|>{}b", "{}a b  c{}\n!"):
+            text = text.replace("{}", space * 9)
+            assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def plain_overlap(text, items, window):
     own = decontamination.words_of((text or "").encode())
     hit, ids = set(), set()
