@@ -84,6 +84,20 @@ def _sorted_segments(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.nd
     return columns, np.r_[True, (key[1:] != key[:-1]) | (digest[1:] != digest[:-1])][:len(key)]
 
 
+def _joined(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of each row, with those that touch or overlap made one.
+
+    A text of one repeated phrase has a span at almost every byte.
+    """
+    order = np.lexsort((start, row))
+    row, start, end = row[order], start[order], end[order]
+    ahead = np.cumsum(np.r_[False, row[1:] != row[:-1]][:len(row)]) << 40  # keeps rows apart
+    reach = np.maximum.accumulate(end + ahead)
+    first = np.flatnonzero(np.r_[True, (start + ahead)[1:] > reach[:-1]][:len(row)])
+    last = np.r_[first[1:], len(row)][:len(first)] - 1
+    return row[first], start[first], (reach - ahead)[last]
+
+
 def _batch(columns: list, schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], _names(schema))
 
@@ -95,8 +109,12 @@ def _digests(rows: Iterator[tuple[int, int, list]]) -> Iterator[pa.RecordBatch]:
     def release() -> Iterator[pa.RecordBatch]:
         if held:
             columns, first = _sorted_segments([np.concatenate(c) for c in zip(*held)])
-            columns[0] = np.where(first, columns[0], columns[3])  # settled rows can go to any task
-            yield _batch([*columns[:5], columns[5].astype(np.int32), ~first], _SEGMENT)
+            again = [c[~first] for c in columns[3:]]
+            row, start, end = _joined(again[0], again[1], again[1] + again[2])
+            none, settled = np.zeros(len(row), np.int64), [False] * int(first.sum()) + [True] * len(row)
+            # Settled spans are named by their row, so that one task joins what is left of a row's.
+            both = [np.r_[c[first], s].astype(c.dtype) for c, s in zip(columns, (row, none, none, row, start, end - start))]
+            yield _batch([*both[:5], both[5].astype(np.int32), pa.array(settled, pa.bool_())], _SEGMENT)
             held.clear()
 
     total = 0
@@ -126,10 +144,12 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns, first = _sorted_segments([c[~settled] for c in columns])
         anchor, kinds = np.unique(columns[0][first], return_counts=True)
         kinds = kinds[np.searchsorted(anchor, columns[0])] if len(anchor) else np.zeros(0, int)
-        for own, keyed in ((done, None), ([c[~first] for c in columns], None), ([c[first & (kinds > 1)] for c in columns], True)):
-            n = len(own[0])
-            yield _batch([own[3], own[4], own[4] + own[5], own[0] if keyed else pa.nulls(n, pa.int64()),
-                          (kinds[first & (kinds > 1)] if keyed else np.zeros(n)).astype(np.int32)], _FOUND)
+        row, start, size = (np.r_[d, c[~first]] for d, c in zip(done[3:], columns[3:]))
+        row, start, end = _joined(row, start, start + size)
+        yield _batch([row, start, end, pa.nulls(len(row), pa.int64()), np.zeros(len(row), np.int32)], _FOUND)
+        several = first & (kinds > 1)
+        key, _, _, row, start, size = (c[several] for c in columns)
+        yield _batch([row, start, start + size, key, kinds[several].astype(np.int32)], _FOUND)
 
 
 def repeated_blocks(segments: list[bytes], length: int, shard: int = _SHARD_SEGMENTS) -> tuple[np.ndarray, ...]:

@@ -157,3 +157,14 @@ def test_merged_transforms_group_equal_strings():
 def test_empty_table_of_texts(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
     assert secret_scan.find_secrets(spark.createDataFrame([], SCHEMA + ", source string")).count() == 0
+
+
+def test_touching_spans_of_a_row_are_joined():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 40):
+        row, start = rng.integers(0, 4, n), rng.integers(0, 200, n)
+        end = start + rng.integers(1, 9, n)
+        covered = {(r, i) for r, a, b in zip(row, start, end) for i in range(a, b)}
+        spans = list(zip(*(x.tolist() for x in repeats._joined(row, start, end))))
+        assert {(r, i) for r, a, b in spans for i in range(a, b)} == covered
+        assert all(r != s or b < c for (r, _, b), (s, c, _) in zip(spans, spans[1:]))
