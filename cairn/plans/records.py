@@ -14,7 +14,7 @@ from cairn.plans.io import output_dir
 from cairn.sources import avro as AV
 from cairn.tables import read_table
 
-LEFT, RIGHT, UNION = "records.Left", "records.Right", "records.Left|records.Right"
+LEFT, RIGHT = "records.Left", "records.Right"
 JOB_MESSAGE = "records.jobs.JobLogMessage"
 
 
@@ -77,7 +77,7 @@ def avro_scan_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def avro_union_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     files = _files(spark, tables_dir)
     out = output_dir(spark, "avro_union_scan", out_dir)
-    _write_failed(spark, files, [LEFT, RIGHT, UNION], out)
+    _write_failed(spark, files, [LEFT, RIGHT], out)
     return AV.union_scan(files, {LEFT: "left_value", RIGHT: "right_value"})
 
 
@@ -107,7 +107,7 @@ def union_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     at most ``files_out`` Avro files (0: as many as the data has partitions)."""
     files = _files(spark, tables_dir)
     out = output_dir(spark, "union_merge", out_dir)
-    _write_failed(spark, files, [LEFT, RIGHT, UNION], out)
+    _write_failed(spark, files, [LEFT, RIGHT], out)
     scanned = AV.union_scan(files, {LEFT: "left_value", RIGHT: "right_value"})
     mixed = scanned.select("record_type", F.struct("left_value").alias("left"),
                            F.struct("right_value").alias("right"))

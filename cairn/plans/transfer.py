@@ -3,7 +3,8 @@
 ``remote_files`` is both the servers' listing and, through its ``content``
 column, the store the bytes are fetched from (null content: the file vanished
 after listing). Destinations (``file:///...``) are written below ``dest_root``,
-a fresh folder under the checkpoint dir unless given.
+a fresh folder under the checkpoint dir unless given, or, with ``in_place``,
+exactly where the requests say.
 """
 
 from __future__ import annotations
@@ -40,17 +41,19 @@ def transfer_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_transfer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                 max_passes: int = 1, dest_root: str | None = None) -> tuple[DataFrame, DataFrame]:
+                 max_passes: int = 1, dest_root: str | None = None,
+                 in_place: bool = False) -> tuple[DataFrame, DataFrame]:
     """Copy every manifest file; retry failed copies up to ``max_passes`` passes.
 
     A later pass retries only rows still failed (never clashes), skips
     destinations already holding the right bytes, and the loop stops when a
     pass copies nothing new. Each pass's results are written once as a table.
-    Returns (results with ``attempts``, manifest).
+    With ``in_place`` files go to the requested destinations themselves, not below
+    ``dest_root``. Returns (results with ``attempts``, manifest).
     """
     req, remote = _inputs(spark, tables_dir)
     out = output_dir(spark, "bulk_transfer", out_dir)
-    dest_root = dest_root or f"{out}/dest"
+    dest_root = None if in_place else dest_root or f"{out}/dest"
     manifest = X.transfer_manifest(X.file_listing(req, remote), req)
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
     manifest = spark.read.parquet(f"{out}/manifest")
@@ -83,8 +86,9 @@ def run_transfer(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return current, manifest
 
 
-def bulk_transfer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    results, _ = run_transfer(spark, tables_dir, out_dir, max_passes=1)
+def bulk_transfer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  in_place: bool = False) -> DataFrame:
+    results, _ = run_transfer(spark, tables_dir, out_dir, max_passes=1, in_place=in_place)
     return results.drop("attempts")
 
 

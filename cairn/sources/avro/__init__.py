@@ -151,14 +151,28 @@ INVENTORY = T.StructType([
 ])
 
 
-def inventory(files: DataFrame, id_col: str = "file_id") -> DataFrame:
-    """Per file: writer schema name, codec, whether it decodes completely, record count."""
+def _may_hold(content: bytes, types: set[str]) -> bool:
+    """Whether all of a file's record types are among ``types``; true if its header cannot be read."""
+    try:
+        label = C.schema_label(C.parse_schema(C.read_header(content).schema_json))
+    except Exception:
+        return True
+    return set(label.split("|")) <= types
+
+
+def inventory(files: DataFrame, id_col: str = "file_id", types: list[str] | None = None) -> DataFrame:
+    """Per file: writer schema name, codec, whether it decodes completely, record count.
+
+    With ``types``, files that hold other record types are left out, and only their headers are read.
+    """
     schema = T.StructType([T.StructField(id_col, files.schema[id_col].dataType)] + INVENTORY.fields[1:])
     arrow = _arrow_schema(schema)
 
     def run(batches):
         rows = []
         for fid, content in _file_batches(batches, id_col):
+            if types is not None and content is not None and not _may_hold(bytes(content), set(types)):
+                continue
             label, codec, ok, n = C.inspect_container(bytes(content)) if content is not None else (
                 None, None, False, None)
             rows.append({id_col: fid, "schema_name": label, "codec": codec, "ok": ok, "records": n})
@@ -171,12 +185,10 @@ def inventory(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     return files.select(id_col, "content").mapInArrow(run, schema)
 
 
-def failed_files(files: DataFrame, schema_names: list[str] | None = None, id_col: str = "file_id") -> DataFrame:
-    """Files (optionally of the given writer schemas) that fail to decode to their end."""
-    inv = inventory(files, id_col).where(~F.col("ok"))
-    if schema_names is not None:
-        inv = inv.where(F.col("schema_name").isin(schema_names) | F.col("schema_name").isNull())
-    return inv.select(id_col, "schema_name", "codec")
+def failed_files(files: DataFrame, types: list[str] | None = None, id_col: str = "file_id") -> DataFrame:
+    """Files that fail to decode to their end: all, or those of the given record types
+    (alone or as a union in any order) and those without a readable header."""
+    return inventory(files, id_col, types).where(~F.col("ok")).select(id_col, "schema_name", "codec")
 
 
 def union_scan(files: DataFrame, types: dict[str, str], id_col: str = "file_id") -> DataFrame:

@@ -149,11 +149,12 @@ class Reader:
         return bytes(out)
 
 
-def make_decoder(s: Schema):
+def make_decoder(s: Schema, union=None):
     """A function ``Reader -> value`` for schema ``s``.
 
     Records decode to dicts, unions to the branch value, enums to the symbol,
-    bytes and fixed to ``bytes``.
+    bytes and fixed to ``bytes``. ``union`` may give, for a union schema, a
+    function of branch number and value that shapes the union's values.
     """
     t = s.type
     if t == "null":
@@ -192,7 +193,7 @@ def make_decoder(s: Schema):
             return s.symbols[i]
         return dec_enum
     if t == "array":
-        item = make_decoder(s.items)
+        item = make_decoder(s.items, union)
 
         def dec_array(r):
             out = []
@@ -207,7 +208,7 @@ def make_decoder(s: Schema):
                     out.append(item(r))
         return dec_array
     if t == "map":
-        val = make_decoder(s.values)
+        val = make_decoder(s.values, union)
 
         def dec_map(r):
             out = {}
@@ -223,13 +224,14 @@ def make_decoder(s: Schema):
                     out[k] = val(r)
         return dec_map
     if t == "union":
-        decs = [make_decoder(b) for b in s.branches]
+        decs = [make_decoder(b, union) for b in s.branches]
+        shape = union(s) if union else None
 
         def dec_union(r):
             i = r.long()
             if not 0 <= i < len(decs):
                 raise AvroError("bad union index")
-            return decs[i](r)
+            return shape(i, decs[i](r)) if shape else decs[i](r)
         return dec_union
     if t == "record":
         # Recursive records: resolve the field decoders lazily.
@@ -237,137 +239,24 @@ def make_decoder(s: Schema):
 
         def dec_record(r):
             if not cache:
-                cache.extend((n, make_decoder(fs)) for n, fs, _, _ in s.fields)
+                cache.extend((n, make_decoder(fs, union)) for n, fs, _, _ in s.fields)
             return {n: d(r) for n, d in cache}
         return dec_record
     raise AvroError(f"cannot decode {t}")
 
 
-def make_spark_decoder(s: Schema):
-    """Like ``make_decoder`` but shaped for Spark rows: a union with several
-    non-null branches becomes ``{"memberN": value}`` (N counts non-null branches),
-    matching the struct type the scans declare for it."""
-    t = s.type
-    if t == "union":
-        non_null = [b for b in s.branches if b.type != "null"]
-        decs = [make_spark_decoder(b) for b in s.branches]
-        if len(non_null) <= 1:
-            def dec_simple(r):
-                i = r.long()
-                if not 0 <= i < len(decs):
-                    raise AvroError("bad union index")
-                return decs[i](r)
-            return dec_simple
-        member = {}
-        for i, b in enumerate(s.branches):
-            if b.type != "null":
-                member[i] = f"member{len(member)}"
-
-        def dec_members(r):
-            i = r.long()
-            if not 0 <= i < len(decs):
-                raise AvroError("bad union index")
-            v = decs[i](r)
-            if i not in member:
-                return None
-            return {name: (v if idx == i else None) for idx, name in member.items()}
-        return dec_members
-    if t == "record":
-        cache: list = []
+def union_members(s: Schema):
+    """Unions as Spark rows: several non-null branches become ``{"memberN": value}``
+    (N counts non-null branches), matching the struct type the scans declare."""
+    members = [i for i, b in enumerate(s.branches) if b.type != "null"]
+    if len(members) <= 1:
+        return None
+    return lambda i, v: {f"member{n}": v if m == i else None for n, m in enumerate(members)} if i in members else None
 
-        def dec_record(r):
-            if not cache:
-                cache.extend((n, make_spark_decoder(fs)) for n, fs, _, _ in s.fields)
-            return {n: d(r) for n, d in cache}
-        return dec_record
-    if t == "array":
-        item = make_spark_decoder(s.items)
 
-        def dec_array(r):
-            out = []
-            while True:
-                n = r.long()
-                if n == 0:
-                    return out
-                if n < 0:
-                    r.long()
-                    n = -n
-                for _ in range(n):
-                    out.append(item(r))
-        return dec_array
-    if t == "map":
-        val = make_spark_decoder(s.values)
-
-        def dec_map(r):
-            out = {}
-            while True:
-                n = r.long()
-                if n == 0:
-                    return out
-                if n < 0:
-                    r.long()
-                    n = -n
-                for _ in range(n):
-                    k = r.take(r.long()).decode("utf-8")
-                    out[k] = val(r)
-        return dec_map
-    return make_decoder(s)
-
-
-def make_tagged_decoder(s: Schema):
-    """Like ``make_decoder`` but unions decode to (branch schema, value) pairs,
-    for writers that must name the branch (Avro JSON)."""
-    t = s.type
-    if t == "union":
-        decs = [(b, make_tagged_decoder(b)) for b in s.branches]
-
-        def dec_union(r):
-            i = r.long()
-            if not 0 <= i < len(decs):
-                raise AvroError("bad union index")
-            b, d = decs[i]
-            return ("__branch__", b, d(r))
-        return dec_union
-    if t == "record":
-        cache: list = []
-
-        def dec_record(r):
-            if not cache:
-                cache.extend((n, make_tagged_decoder(fs)) for n, fs, _, _ in s.fields)
-            return {n: d(r) for n, d in cache}
-        return dec_record
-    if t == "array":
-        item = make_tagged_decoder(s.items)
-
-        def dec_array(r):
-            out = []
-            while True:
-                n = r.long()
-                if n == 0:
-                    return out
-                if n < 0:
-                    r.long()
-                    n = -n
-                for _ in range(n):
-                    out.append(item(r))
-        return dec_array
-    if t == "map":
-        val = make_tagged_decoder(s.values)
-
-        def dec_map(r):
-            out = {}
-            while True:
-                n = r.long()
-                if n == 0:
-                    return out
-                if n < 0:
-                    r.long()
-                    n = -n
-                for _ in range(n):
-                    k = r.take(r.long()).decode("utf-8")
-                    out[k] = val(r)
-        return dec_map
-    return make_decoder(s)
+def union_branches(s: Schema):
+    """Unions as (mark, branch schema, value), for writers that must name the branch (Avro JSON)."""
+    return lambda i, v: ("__branch__", s.branches[i], v)
 
 
 # ---------------------------------------------------------------- containers
@@ -464,12 +353,7 @@ def decode_container(buf: bytes, tagged: bool = False, spark_shaped: bool = Fals
     """
     header = read_header(buf)
     schema = parse_schema(header.schema_json)
-    if tagged:
-        dec = make_tagged_decoder(schema)
-    elif spark_shaped:
-        dec = make_spark_decoder(schema)
-    else:
-        dec = make_decoder(schema)
+    dec = make_decoder(schema, union_branches if tagged else union_members if spark_shaped else None)
     records = []
     for count, data in blocks(buf, header):
         r = Reader(data)

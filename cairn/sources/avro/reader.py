@@ -37,6 +37,14 @@ class FileRange(InputPartition):
     size: int
 
 
+def listed_uri(root: str, path: str) -> str:
+    """A path listed below ``root`` as a URI again: listings lose the scheme, and for HDFS the host."""
+    if "://" not in root or root.startswith("file:"):
+        return path
+    scheme, rest = root.split("://", 1)
+    return f"{scheme}://{rest.split('/', 1)[0]}{path}" if path.startswith("/") else f"{scheme}://{path}"
+
+
 def list_ranges(path: str, split_bytes: int) -> list[FileRange]:
     from pyarrow import fs as pafs
     filesystem, root = filesystem_for(path)
@@ -47,14 +55,12 @@ def list_ranges(path: str, split_bytes: int) -> list[FileRange]:
                  and "/_temporary/" not in i.path and not i.base_name.startswith((".", "_"))]
     else:
         files = [info]
-    # Listed paths lose the URI scheme of remote stores; put it back.
-    prefix = path.split("://", 1)[0] + "://" if "://" in path and not path.startswith("file:") else ""
     ranges = []
     for f in sorted(files, key=lambda i: i.path):
         start = 0
         while True:
             end = min(start + split_bytes, f.size)
-            ranges.append(FileRange(prefix + f.path, start, end, f.size))
+            ranges.append(FileRange(listed_uri(path, f.path), start, end, f.size))
             if end >= f.size:
                 break
             start = end
@@ -127,7 +133,7 @@ def read_range(part: FileRange, reader_schema: C.Schema):
                     raise
                 n = min(part.size, n * 4)
         writer = C.parse_schema(header.schema_json)
-        dec = C.make_spark_decoder(writer)
+        dec = C.make_decoder(writer, C.union_members)
         fields = [(name, default) for name, _, default, _ in reader_schema.fields]
         if writer.type == "record":
             if reader_schema.name and writer.name != reader_schema.name:

@@ -17,6 +17,7 @@ from cairn.sources import avro as AV
 
 from tests.helpers import multiset
 from cairn.sources.avro import codec as C
+from cairn.sources.avro.reader import listed_uri
 
 ALL_TYPES = json.dumps({
     "type": "record", "name": "All", "namespace": "t", "fields": [
@@ -84,6 +85,24 @@ def test_damaged_file_gives_no_rows(spark):
     assert {r.file_id for r in AV.failed_files(df).collect()} == {2, 3}
 
 
+def test_failed_union_files_are_listed_in_any_order(spark):
+    left, right = json.loads(SC.AVRO_LEFT), json.loads(SC.AVRO_RIGHT)
+    files = []
+    for i, schema in enumerate([[left, right], [right, left], left, json.loads(SC.AVRO_SUM)]):
+        buf = io.BytesIO()
+        C.ContainerWriter(buf, json.dumps(schema), "null").close()
+        files.append((i, buf.getvalue() + b"\x02"))  # a block made up for the test, cut after its count
+    df = spark.createDataFrame([*files, (4, b"Obj"), (5, None)], "file_id long, content binary")
+    assert {r.file_id for r in AV.failed_files(df, ["records.Left", "records.Right"]).collect()} == {0, 1, 2, 4, 5}
+    assert {r.file_id for r in AV.failed_files(df, ["records.Left"]).collect()} == {2, 4, 5}
+
+
+def test_listed_paths_keep_their_store():
+    assert listed_uri("hdfs://name:8020/a", "/a/x.avro") == "hdfs://name:8020/a/x.avro"
+    assert listed_uri("s3://bucket/a", "bucket/a/x.avro") == "s3://bucket/a/x.avro"
+    assert listed_uri("/a", "/a/x.avro") == listed_uri("file:///a", "/a/x.avro") == "/a/x.avro"
+
+
 def _java_read(spark, path):
     jvm = spark._jvm
     reader = jvm.org.apache.avro.file.DataFileReader(jvm.java.io.File(path),

@@ -62,3 +62,15 @@ def test_retry_counts_attempts(spark, sf001, tmp_path):
     rows = P.transfer_retry(spark, sf001, str(tmp_path / "r")).collect()
     for r in rows:
         assert r.attempts == (2 if r.status == "failed" else 1)
+
+
+def test_in_place_copies_go_to_the_requested_destination(spark, tmp_path):
+    # A request and a server file made up for the test.
+    spark.createDataFrame([(1, "ftp://h/a/", f"file://{tmp_path}/wanted")], "request_id long, source_uri string, dest_uri string") \
+        .write.parquet(f"{tmp_path}/tables/transfer_requests.parquet")
+    spark.createDataFrame([(1, "h", "/a/x.bin", False, 3, 0, b"abc")],
+                          "file_id long, server string, path string, is_dir boolean, size_bytes long, modified_ms long, content binary") \
+        .write.parquet(f"{tmp_path}/tables/remote_files.parquet")
+    rows = P.bulk_transfer(spark, f"{tmp_path}/tables", f"{tmp_path}/run", in_place=True).collect()
+    assert [r.status for r in rows] == ["copied"]
+    assert (tmp_path / "wanted" / "x.bin").read_bytes() == b"abc"
