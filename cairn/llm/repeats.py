@@ -40,7 +40,7 @@ _SHARD_SEGMENTS = 1000
 _MERGED_SEGMENTS = 6000
 _POSITION = np.uint64((1 << 28) - 1)
 
-_SEGMENT = "key long, digest int, doc_id long, row long, start long, size int, settled boolean"
+_SEGMENT = "key long, digest long, doc_id long, row long, start long, size int, settled boolean"
 
 
 def _names(schema: str) -> list[str]:
@@ -129,7 +129,8 @@ def _digests(rows: Iterator[tuple[int, int, list]]) -> Iterator[pa.RecordBatch]:
 
 
 def _digest(text: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return np.array([xxhash.xxh32_intdigest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())], np.uint32).view(np.int32)
+    """A hash of each whole segment, whose key only stands for its anchor."""
+    return np.array([xxhash.xxh64_intdigest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())], np.uint64).view(np.int64)
 
 
 _FOUND = "row long, start long, end long, key long, segments int"
@@ -240,7 +241,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     UTF-8 bytes, which may cut characters. Strings are judged on the input and
     never cross documents. A null text counts as empty; null ids come first, and
     of rows with equal ids one counts as earlier. ``length`` is a multiple of
-    ``SYMBOL`` and at least 50. Digests of 96 bits stand for equal segments.
+    ``SYMBOL`` and at least 50. Segments of one anchor count as equal if their
+    64-bit digests are.
     """
     if length % SYMBOL or length < 2 * SYMBOL:
         raise ValueError(f"length must be a multiple of {SYMBOL} and at least {2 * SYMBOL}")
@@ -273,7 +275,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         def rows():
             for row, doc_id, text, own in _rows(batches):
                 start = np.array([i for s in own for i in range(s["start"], s["end"] - length + 1)])
-                key = [xxhash.xxh64_intdigest(text[i:i + length]) for i in start.tolist()]
+                key = [xxhash.xxh3_64_intdigest(text[i:i + length]) for i in start.tolist()]  # not the hash that is the digest
                 yield doc_id, row, [np.array(key, np.uint64).view(np.int64), _digest(text, start, start + length), start,
                                     np.full(len(start), length)]
 

@@ -144,6 +144,14 @@ def test_repeated_strings(spark, many, monkeypatch):
     assert sorted((str(r.doc_id), r.n_bytes, len(r.removed), bytes(r.kept)) for r in got) == sorted((str(i), *x) for i, *x in want)
 
 
+def test_different_strings_around_a_common_passage_are_kept(spark):
+    """Made-up texts that differ in their number only, chosen so that their 32-bit hashes (XXH32) are equal."""
+    common = "a line that stands in very many documents, each time with another number before it and an end"
+    rows = [(i, f"{n:06} {common}"[:100]) for i, n in enumerate((51118, 111702, 50487, 114362))]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == rows
+
+
 def test_merged_transforms_group_equal_strings():
     texts = [prose(i % 6, 30).encode()[i % 9:][:150] for i in range(40)]
     segment, place, block = repeats.repeated_blocks(texts, 100, shard=6)
