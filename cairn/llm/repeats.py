@@ -133,24 +133,57 @@ def _digest(text: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())], np.uint64).view(np.int64)
 
 
-_FOUND = "row long, start long, end long, key long, segments int"
-
-
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated segments, and with their ``key`` the first of each kind where an anchor has several."""
-    for table in whole_groups(batches, "key", _ANCHORS_HELD):
-        settled = table["settled"].to_numpy()
-        columns = [table[c].to_numpy() for c in _names(_SEGMENT)[:6]]
-        done = [c[settled] for c in columns]
-        columns, first = _sorted_segments([c[~settled] for c in columns])
-        anchor, kinds = np.unique(columns[0][first], return_counts=True)
-        kinds = kinds[np.searchsorted(anchor, columns[0])] if len(anchor) else np.zeros(0, int)
-        row, start, size = (np.r_[d, c[~first]] for d, c in zip(done[3:], columns[3:]))
-        row, start, end = _joined(row, start, start + size)
-        yield _batch([row, start, end, pa.nulls(len(row), pa.int64()), np.zeros(len(row), np.int32)], _FOUND)
-        several = first & (kinds > 1)
-        key, _, _, row, start, size = (c[several] for c in columns)
-        yield _batch([row, start, start + size, key, kinds[several].astype(np.int32)], _FOUND)
+_FOUND = "row long, start long, end long, key long, many boolean"
+
+
+def _settle(many: int, rows: int):
+    """Repeated segments, and with their ``key`` the first of each kind where an anchor has several.
+
+    Segments come sorted by key and digest and are read about ``rows`` at a time.
+    Of an anchor that may go on, the first of each kind is held. Once it has more
+    than ``many`` kinds they are passed on, and only the latest kind is held.
+    """
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 6
+        passed_on = held[0]  # the anchor held, if it has more than ``many`` kinds
+        for table in _tables(batches, rows):
+            settled = table["settled"].to_numpy()
+            columns = [table[c].to_numpy() for c in _names(_SEGMENT)[:6]]
+            done = [c[settled] for c in columns]
+            columns, first = _sorted_segments([np.r_[h, c[~settled]] for h, c in zip(held, columns)])
+            row, start, size = (np.r_[d, c[~first]] for d, c in zip(done[3:], columns[3:]))
+            row, start, end = _joined(row, start, start + size)
+            yield _batch([row, start, end, pa.nulls(len(row), pa.int64()), np.zeros(len(row), bool)], _FOUND)
+            columns = [c[first] for c in columns]
+            key = columns[0]
+            kinds = np.unique(key, return_counts=True)[1]
+            kinds = np.repeat(kinds, kinds)
+            crowded = (kinds > many) | np.isin(key, passed_on)
+            hold = (key == key[-1:]) & ~crowded
+            hold[-1:] = True
+            several = ~hold & ((kinds > 1) | crowded)
+            yield _kinds([c[several] for c in columns], crowded[several])
+            held, passed_on = [c[hold] for c in columns], key[-1:][crowded[-1:]]
+        if len(held[0]) > 1 or len(passed_on):
+            yield _kinds(held, np.full(len(held[0]), len(passed_on) > 0))
+
+    return settle
+
+
+def _kinds(columns: list[np.ndarray], many: np.ndarray) -> pa.RecordBatch:
+    key, _, _, row, start, size = columns
+    return _batch([row, start, start + size, key, many], _FOUND)
+
+
+def _tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def repeated_blocks(segments: list[bytes], length: int, shard: int = _SHARD_SEGMENTS) -> tuple[np.ndarray, ...]:
@@ -258,8 +291,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
         yield from _digests(rows())
 
-    together = lambda df: df.repartition("key").sortWithinPartitions("key")
-    found = saved(together(texts.mapInArrow(digests, _SEGMENT)).mapInArrow(_settle, _FOUND), "repeated-segments")
+    together = lambda df, *order: df.repartition("key").sortWithinPartitions("key", *order)
+    settled = lambda segments: together(segments, "digest").mapInArrow(_settle(MANY_SEGMENTS, _ANCHORS_HELD), _FOUND)
+    found = saved(settled(texts.mapInArrow(digests, _SEGMENT)), "repeated-segments")
 
     def with_text(segments: DataFrame) -> DataFrame:
         own = segments.groupBy("row").agg(F.collect_list(F.struct("key", "start", "end")).alias("segments"))
@@ -281,9 +315,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
         yield from _digests(rows())
 
-    few = with_text(found.filter(F.col("key").isNotNull() & (F.col("segments") <= MANY_SEGMENTS)))
-    many = with_text(found.filter(F.col("key").isNotNull() & (F.col("segments") > MANY_SEGMENTS)))
-    spans = (found.union(together(many.mapInArrow(cut_strings, _SEGMENT)).mapInArrow(_settle, _FOUND))
+    few = with_text(found.filter("key IS NOT NULL AND NOT many"))
+    many = with_text(found.filter("key IS NOT NULL AND many"))
+    spans = (found.union(settled(many.mapInArrow(cut_strings, _SEGMENT)))
              .filter("key IS NULL").select("row", "start", "end")
              .union(together(few.mapInArrow(cut, _TEXTS)).mapInArrow(_compare_texts(length), "row long, start long, end long")))
     listed = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

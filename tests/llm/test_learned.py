@@ -152,6 +152,45 @@ def test_different_strings_around_a_common_passage_are_kept(spark):
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == rows
 
 
+def segment_batches(rows, size):
+    """Batches of made-up segments (key, digest, row) of 100 bytes, in the order in which they are settled."""
+    rows = sorted(rows, key=lambda r: r[:2])
+    for i in range(0, len(rows), size):
+        key, digest, row = (np.array(c) for c in zip(*rows[i:i + size]))
+        yield repeats._batch([key, digest, row, row, row * 0, np.full(len(row), 100, np.int32), row < 0], repeats._SEGMENT)
+
+
+@pytest.mark.parametrize("size", [1, 3, 10, 1000])
+def test_segments_are_settled_across_batches(size):
+    pick = random.Random(size)
+    rows = [(key := pick.randrange(-4, 12), pick.randrange(-9, (-8, -5, 9)[key % 3]), i) for i in range(600)] + [(20, 1, 600), (21, 1, 601)]
+    pick.shuffle(rows)
+    kinds = {}
+    for key, digest, row in rows:
+        kinds.setdefault(key, {}).setdefault(digest, []).append(row)
+    firsts = {(min(own), key, len(k) > 12) for key, k in kinds.items() if len(k) > 1 for own in k.values()}
+    again = {row for k in kinds.values() for own in k.values() for row in own if row != min(own)}
+    got = [r for b in repeats._settle(12, size)(segment_batches(rows, size)) for r in b.to_pylist()]
+    assert {many for *_, many in firsts} == {True, False}
+    assert sorted((r["row"], r["key"], r["many"]) for r in got if r["key"] is not None) == sorted(firsts)
+    assert sorted(r["row"] for r in got if r["key"] is None) == sorted(again)
+
+
+def test_an_anchor_with_many_segments_is_never_held_whole():
+    read = passed_on = most = 0
+
+    def batches():
+        nonlocal read, most
+        for batch in segment_batches([(7, i, i) for i in range(5000)], 50):
+            most = max(most, read - passed_on)
+            read += batch.num_rows
+            yield batch
+
+    for batch in repeats._settle(100, 50)(batches()):
+        passed_on += batch.num_rows
+    assert passed_on == 5000 and most <= 150
+
+
 def test_merged_transforms_group_equal_strings():
     texts = [prose(i % 6, 30).encode()[i % 9:][:150] for i in range(40)]
     segment, place, block = repeats.repeated_blocks(texts, 100, shard=6)
