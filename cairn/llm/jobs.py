@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import (decontamination, exact_dedup, language_id, packing, quality, repeats, secret_scan, simhash, toxicity,
-                       url_filter)
+                       url_filter, whitening)
 from cairn.tables import read_table
 
 HOST_RULES = [
@@ -122,3 +122,14 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rest = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along each of the 32 directions in which embeddings differ most."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, components=32)
+    placed = whitening.whiten(vectors, model).select("vec_id", "whitening.deviation", F.posexplode("whitening.whitened"))
+    explained = F.array(*(F.lit(float(e)) for e in model.explained)).cast("array<double>")
+    return placed.select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                         F.col("deviation").try_cast("long").alias("deviation"), F.col("col").alias("whitened"),
+                         F.get(explained, F.col("pos")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
