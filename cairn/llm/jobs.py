@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import (decontamination, exact_dedup, language_id, packing, quality, repeats, secret_scan, simhash, toxicity,
-                       url_filter, whitening)
+from cairn.llm import (decontamination, exact_dedup, language_id, lexical_search, packing, quality, repeats, secret_scan,
+                       simhash, toxicity, url_filter, whitening)
 from cairn.tables import read_table
 
 HOST_RULES = [
@@ -133,3 +133,9 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
                          F.col("deviation").try_cast("long").alias("deviation"), F.col("col").alias("whitened"),
                          F.get(explained, F.col("pos")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"),
+                                         read_table(spark, tables_dir, "benchmark"), top=50)
