@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import (decontamination, exact_dedup, language_id, lexical_search, packing, quality, repeats, secret_scan,
-                       simhash, toxicity, url_filter, whitening)
+from cairn.llm import (decontamination, exact_dedup, language_id, language_model, lexical_search, packing, quality, repeats,
+                       secret_scan, simhash, toxicity, url_filter, whitening)
 from cairn.tables import read_table
 
 HOST_RULES = [
@@ -139,3 +139,10 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that share most with each benchmark item."""
     return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"),
                                          read_table(spark, tables_dir, "benchmark"), top=50)
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is to a language model; a seventh of the documents is held out to measure it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = language_model.score_texts(docs, _fold(7) != 2)
+    return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), *scored.columns[1:])
