@@ -14,18 +14,14 @@ from cairn.plans.io import output_dir
 from cairn.sources import avro as AV
 from cairn.tables import read_table
 
-LEFT, RIGHT = "records.Left", "records.Right"
-JOB_MESSAGE = "records.jobs.JobLogMessage"
+#: The record types that are read together, with the field that each has.
+VALUE_FIELDS = {"records.Left": "left_value", "records.Right": "right_value"}
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "avro_files")
 
 
-def _write_failed(spark: SparkSession, files: DataFrame, names: list[str], out: str) -> None:
-    AV.failed_files(files, names).write.mode("overwrite").parquet(f"{out}/failed_files")
-
-
 def widen_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.widen_union(read_table(spark, tables_dir, "mixed_records"))
 
@@ -64,10 +60,18 @@ def avro_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avro_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Left records read with the Left reader schema; failed files listed beside."""
-    files = _files(spark, tables_dir)
-    out = output_dir(spark, "avro_scan", out_dir)
-    _write_failed(spark, files, [LEFT], out)
-    return AV.decode_files(files, SC.AVRO_LEFT)
+    scanned = AV.decode_files(_files(spark, tables_dir), SC.AVRO_LEFT, failures=True)
+    return AV.split_scan(scanned, output_dir(spark, "avro_scan", out_dir))
+
+
+def avro_evolved_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      reader_schema: str = SC.AVRO_PAIR) -> DataFrame:
+    """Left-and-right records of any age in their current form; failed files listed beside.
+
+    A file whose records can't be brought into that form fails the job.
+    """
+    scanned = AV.decode_files(_files(spark, tables_dir), reader_schema, failures=True)
+    return AV.split_scan(scanned, output_dir(spark, "avro_evolved_scan", out_dir))
 
 
 def avro_scan_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,20 +79,15 @@ def avro_scan_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def avro_union_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    files = _files(spark, tables_dir)
-    out = output_dir(spark, "avro_union_scan", out_dir)
-    _write_failed(spark, files, [LEFT, RIGHT], out)
-    return AV.union_scan(files, {LEFT: "left_value", RIGHT: "right_value"})
+    """Left and Right records with their type's name; failed files listed beside."""
+    scanned = AV.union_scan(_files(spark, tables_dir), VALUE_FIELDS, failures=True)
+    return AV.split_scan(scanned, output_dir(spark, "avro_union_scan", out_dir))
 
 
 def avro_to_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every record as Avro JSON, written as text files; failed files listed beside."""
-    files = _files(spark, tables_dir)
     out = output_dir(spark, "avro_to_json", out_dir)
-    _write_failed(spark, files, None, out)
-    rows = AV.avro_json(files)
-    rows.write.mode("overwrite").parquet(f"{out}/records")
-    written = spark.read.parquet(f"{out}/records")
+    written = AV.split_scan(AV.avro_json(_files(spark, tables_dir), failures=True), out)
     written.select("json").write.mode("overwrite").text(f"{out}/json")
     return written
 
@@ -105,10 +104,8 @@ def union_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                 files_out: int = 0) -> DataFrame:
     """Left, Right and Left|Right files widened to LeftAndRight records, written as
     at most ``files_out`` Avro files (0: as many as the data has partitions)."""
-    files = _files(spark, tables_dir)
     out = output_dir(spark, "union_merge", out_dir)
-    _write_failed(spark, files, [LEFT, RIGHT], out)
-    scanned = AV.union_scan(files, {LEFT: "left_value", RIGHT: "right_value"})
+    scanned = AV.split_scan(AV.union_scan(_files(spark, tables_dir), VALUE_FIELDS, failures=True), out)
     mixed = scanned.select("record_type", F.struct("left_value").alias("left"),
                            F.struct("right_value").alias("right"))
     wide = R.widen_union(mixed)
@@ -118,21 +115,17 @@ def union_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def sum_by_record_avro(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Left files → sum by whole record → sums written as Avro files."""
-    files = _files(spark, tables_dir)
     out = output_dir(spark, "sum_by_record_avro", out_dir)
-    _write_failed(spark, files, [LEFT], out)
-    sums = R.sum_by_record(AV.decode_files(files, SC.AVRO_LEFT).select("left_value"))
+    records = AV.split_scan(AV.decode_files(_files(spark, tables_dir), SC.AVRO_LEFT, failures=True), out)
+    sums = R.sum_by_record(records.select("left_value"))
     AV.write_avro(sums, f"{out}/sums", SC.AVRO_SUM)
     return AV.read_avro(spark, f"{out}/sums", SC.AVRO_SUM)
 
 
 def job_summary_from_avro(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job summary over JobLogMessage container files (fields matched by name)."""
-    files = _files(spark, tables_dir)
-    out = output_dir(spark, "job_summary_from_avro", out_dir)
-    _write_failed(spark, files, [JOB_MESSAGE], out)
-    msgs = AV.decode_files(files, SC.AVRO_JOB_LOG_MESSAGE)
-    return J.job_summary(msgs)
+    scanned = AV.decode_files(_files(spark, tables_dir), SC.AVRO_JOB_LOG_MESSAGE, failures=True)
+    return J.job_summary(AV.split_scan(scanned, output_dir(spark, "job_summary_from_avro", out_dir)))
 
 
 def avro_schema_census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,11 +149,8 @@ def upgrade_job_messages(spark: SparkSession, files: DataFrame, out: str, files_
     ``cairn.sources.avro.read_files``. Files that do not decode to their end are
     listed in ``<out>/failed_files``. A rerun replaces what readers see.
     """
-    _write_failed(spark, files, [JOB_MESSAGE], out)
-    upgraded = AV.decode_files(files, SC.AVRO_JOB_LOG_MESSAGE).select(
-        "project_id", "job_id", "job_status", "timestamp_ms", "workflow_status",
-        F.col("create_workflow_job_request").alias("create_request"), F.lit(2).alias("schema_version"))
-    AV.write_avro(upgraded, f"{out}/messages", SC.AVRO_JOB_LOG_MESSAGE_2, files=files_out)
+    upgraded = AV.split_scan(AV.decode_files(files, SC.AVRO_JOB_LOG_MESSAGE_2, failures=True), out)
+    AV.write_avro(upgraded.drop("file_id"), f"{out}/messages", SC.AVRO_JOB_LOG_MESSAGE_2, files=files_out)
     return AV.read_avro(spark, f"{out}/messages", SC.AVRO_JOB_LOG_MESSAGE_2)
 
 

@@ -108,3 +108,14 @@ AVRO_JOB_LOG_MESSAGE_2 = json.dumps({"type": "record", "name": "JobLogMessage",
     {"name": "workflow_status", "type": ["null", "string"], "default": None},
     {"name": "create_request", "type": ["null", "string"], "default": None, "aliases": ["create_workflow_job_request"]},
     {"name": "schema_version", "type": "int", "default": 2}]})
+
+# The current form of the left-and-right record: clearer names, wider numbers, and where each record came from.
+AVRO_PAIR = json.dumps({"type": "record", "name": "Pair", "namespace": "records", "aliases": ["LeftAndRight"], "fields": [
+    {"name": "right_side", "aliases": ["right"], "type": {
+        "type": "record", "name": "RightSide", "aliases": ["Right"], "fields": [
+            {"name": "unit", "type": "string", "default": "count"},
+            {"name": "value", "type": "double", "aliases": ["right_value"]}]}},
+    {"name": "left", "type": {"type": "record", "name": "Left", "fields": [{"name": "left_value", "type": "long"}]}},
+    {"name": "origin", "default": {"system": "archive", "version": 1}, "type": {
+        "type": "record", "name": "Origin", "fields": [
+            {"name": "system", "type": "string"}, {"name": "version", "type": "int"}]}}]})

@@ -4,8 +4,9 @@ Avro files arrive either as a table of file contents (``file_id``, ``path``,
 ``content``; ``read_files`` builds one from a path with Spark's ``binaryFile``
 source) or as files on storage. Tables are decoded on executors in
 ``mapInArrow``, one whole file at a time, so a file that does not decode to its
-last byte yields no rows and shows up in ``inventory`` as not ok. Files on
-storage are read by the ``cairn_avro`` Python data source (``read_avro``) in
+last byte yields no rows and shows up in ``inventory`` as not ok. Each scan can
+also return such files as rows of their own, so that one pass gives both
+(``split_scan``). Files on storage are read by the ``cairn_avro`` Python data source (``read_avro``) in
 byte-range splits at sync markers. Writing goes through the same data source:
 each task writes one container under a temporary name and the job commit
 moves the files into place.
@@ -21,11 +22,12 @@ from pyspark.sql import types as T
 
 from cairn.session import ship_package
 from cairn.sources.avro import codec as C
+from cairn.sources.avro.resolution import SchemaMismatch, compile_reader
 from cairn.sources.avro.writer import register, write_avro
 
 __all__ = ["spark_type", "decode_files", "inventory", "failed_files", "union_scan", "avro_json",
            "read_files", "write_avro", "register", "generic_scan", "writer_schemas", "scan_by_writer_schema",
-           "read_avro"]
+           "read_avro", "split_scan"]
 
 OUT_BATCH = 4096
 
@@ -72,74 +74,82 @@ def _chunks(rows: list, schema):
         yield pa.RecordBatch.from_pylist(rows[i:i + OUT_BATCH], schema=schema)
 
 
-def _decoded(content):
-    """(header, writer schema, records) or None when the file does not decode completely."""
-    if content is None:
-        return None
-    try:
-        return C.decode_container(bytes(content), spark_shaped=True)
-    except Exception:
-        return None
+#: Marks a row that stands for a file which doesn't decode to its end; null in the rows of records.
+FAILED = T.StructField("failed_file", T.StructType([T.StructField("schema_name", T.StringType()),
+                                                    T.StructField("codec", T.StringType())]))
+
+
+def _scan(files: DataFrame, fields: list[T.StructField], rows_of, id_col: str, failures: bool) -> DataFrame:
+    """One pass over the files that ``rows_of`` takes.
+
+    Given a writer schema, ``rows_of`` returns None for files to leave out, else
+    the decoder of a record and a function from a record's position and value to a row.
+    With ``failures``, files that don't decode to their end, or whose header can't be
+    read, give a row each that has only the id and ``failed_file``.
+    """
+    out = T.StructType([T.StructField(id_col, files.schema[id_col].dataType), *fields, *[FAILED] * failures])
+    arrow = _arrow_schema(out)
+
+    def run(batches):
+        for fid, content in _file_batches(batches, id_col):
+            name = used = None
+            try:
+                header = C.read_header(bytes(content))
+                writer = C.parse_schema(header.schema_json)
+                name, used = C.schema_label(writer), header.codec
+                taken = rows_of(writer, header)
+                if taken is None:
+                    continue
+                decode, row = taken
+                rows = [{id_col: fid, **row(i, r)} for i, r in enumerate(C.read_records(bytes(content), header, decode))]
+            except SchemaMismatch as e:
+                raise SchemaMismatch(f"file {fid}: {e}") from None
+            except Exception:  # whatever damaged bytes lead to
+                rows = [{id_col: fid, "failed_file": {"schema_name": name, "codec": used}}] if failures else []
+            yield from _chunks(rows, arrow)
 
+    ship_package(files.sparkSession)
+    return files.select(id_col, "content").mapInArrow(run, out)
 
-def _resolve(reader: C.Schema):
-    """Map a writer record to the reader record: fields by name, defaults when absent."""
-    fields = [(n, default, has_default) for n, _, default, has_default in reader.fields]
 
-    def project(rec: dict) -> dict:
-        out = {}
-        for n, default, has_default in fields:
-            if n in rec:
-                out[n] = rec[n]
-            elif has_default:
-                out[n] = default
-            else:
-                raise C.AvroError(f"writer lacks field {n}")
-        return out
-    return project
+def split_scan(scanned: DataFrame, out: str) -> DataFrame:
+    """The records of a scan made with ``failures``, whose failed files go to ``<out>/failed_files``.
+
+    The scan is written once, to ``<out>/scanned``, and both are read from there.
+    """
+    spark = scanned.sparkSession
+    scanned.write.mode("overwrite").parquet(f"{out}/scanned")
+    written = spark.read.schema(scanned.schema).parquet(f"{out}/scanned")
+    failed = written.where(F.col("failed_file").isNotNull()).select(scanned.columns[0], "failed_file.*")
+    failed.write.mode("overwrite").parquet(f"{out}/failed_files")
+    return written.where(F.col("failed_file").isNull()).drop("failed_file")
 
 
 def decode_files(files: DataFrame, reader_schema: str, accept: list[str] | None = None,
                  id_col: str = "file_id", with_index: bool = False,
-                 writer_schema_text: str | None = None) -> DataFrame:
+                 writer_schema_text: str | None = None, failures: bool = False) -> DataFrame:
     """The records of every file whose writer schema is ``accept`` (default: the
-    reader record's full name), read with ``reader_schema``. With
+    reader record's full name or an alias of it), read with ``reader_schema``. With
     ``writer_schema_text`` only files whose header holds exactly that schema
     text are read.
 
-    Columns: ``id_col``, optionally ``record_index``, then the reader's fields.
+    Fields are matched by name or alias at every depth, numbers widen and missing
+    fields get their defaults. An accepted file that can't be read so fails the
+    job with ``SchemaMismatch``.
+
+    Columns: ``id_col``, optionally ``record_index``, then the reader's fields, and
+    with ``failures`` also ``failed_file`` (see ``split_scan``).
     """
     reader = C.parse_schema(reader_schema)
-    accept = accept or [C.schema_label(reader)]
-    rtype = spark_type(reader)
-    out_fields = [files.schema[id_col]] + ([T.StructField("record_index", T.LongType())] if with_index else [])
-    out_schema = T.StructType([T.StructField(f.name, f.dataType) for f in out_fields] + list(rtype.fields))
-    arrow = _arrow_schema(out_schema)
-    accepted = set(accept)
+    accepted = set(accept or [C.schema_label(reader), *reader.aliases])
+    index = [T.StructField("record_index", T.LongType())] if with_index else []
 
-    def run(batches):
-        project = _resolve(reader)
-        for fid, content in _file_batches(batches, id_col):
-            try:
-                header = C.read_header(bytes(content))
-                label = C.schema_label(C.parse_schema(header.schema_json))
-            except Exception:
-                continue
-            if label not in accepted or (writer_schema_text is not None
-                                         and header.schema_json != writer_schema_text):
-                continue
-            got = _decoded(content)
-            if got is None:
-                continue
-            try:
-                rows = [{id_col: fid, **({"record_index": i} if with_index else {}), **project(r)}
-                        for i, r in enumerate(got[2])]
-            except C.AvroError:
-                continue
-            yield from _chunks(rows, arrow)
+    def rows_of(writer, header):
+        if C.schema_label(writer) not in accepted or writer_schema_text not in (None, header.schema_json):
+            return None
+        return compile_reader(writer, reader), lambda i, record: {"record_index": i, **record} if with_index else record
 
-    ship_package(files.sparkSession)
-    return files.select(id_col, "content").mapInArrow(run, out_schema)
+    return _scan(files, [*index, *spark_type(reader).fields], rows_of, id_col, failures)
 
 
 INVENTORY = T.StructType([
@@ -191,53 +201,28 @@ def failed_files(files: DataFrame, types: list[str] | None = None, id_col: str =
     return inventory(files, id_col, types).where(~F.col("ok")).select(id_col, "schema_name", "codec")
 
 
-def union_scan(files: DataFrame, types: dict[str, str], id_col: str = "file_id") -> DataFrame:
+def union_scan(files: DataFrame, types: dict[str, str], id_col: str = "file_id", failures: bool = False) -> DataFrame:
     """Records of files whose writer schema is one of ``types`` (full name → the
     value field) or a union of them; each row keeps its record's own type name.
 
-    Output: ``id_col``, ``record_type``, then one nullable column per value field.
+    Output: ``id_col``, ``record_type``, then one nullable column per value field,
+    and with ``failures`` also ``failed_file`` (see ``split_scan``).
     """
-    value_fields = list(dict.fromkeys(types.values()))
-    schema = T.StructType([T.StructField(id_col, files.schema[id_col].dataType),
-                           T.StructField("record_type", T.StringType())]
-                          + [T.StructField(v, T.IntegerType()) for v in value_fields])
-    arrow = _arrow_schema(schema)
-    names = set(types)
+    values = list(dict.fromkeys(types.values()))
 
-    def accepted(s: C.Schema) -> bool:
-        if s.type == "record":
-            return s.name in names
-        if s.type == "union":
-            return bool(s.branches) and all(b.type == "record" and b.name in names for b in s.branches)
-        return False
+    def rows_of(writer, header):
+        branches = writer.branches if writer.type == "union" else [writer]
+        if not branches or any(b.type != "record" or b.name not in types for b in branches):
+            return None
 
-    def run(batches):
-        for fid, content in _file_batches(batches, id_col):
-            try:
-                header = C.read_header(bytes(content))
-                writer = C.parse_schema(header.schema_json)
-            except Exception:
-                continue
-            if not accepted(writer):
-                continue
-            try:
-                _, _, recs = C.decode_container(bytes(content), tagged=True)
-            except Exception:
-                continue
-            rows = []
-            for rec in recs:
-                if isinstance(rec, tuple) and rec and rec[0] == "__branch__":
-                    branch, rec = rec[1], rec[2]
-                else:
-                    branch = writer
-                row = {id_col: fid, "record_type": branch.name}
-                for v in value_fields:
-                    row[v] = rec.get(v) if types[branch.name] == v else None
-                rows.append(row)
-            yield from _chunks(rows, arrow)
+        def row(i, record):
+            branch, record = record[1:] if writer.type == "union" else (writer, record)
+            own = types[branch.name]
+            return {"record_type": branch.name, own: record.get(own)}
+        return C.make_decoder(writer, C.union_branches), row
 
-    ship_package(files.sparkSession)
-    return files.select(id_col, "content").mapInArrow(run, schema)
+    fields = [T.StructField("record_type", T.StringType()), *(T.StructField(v, T.IntegerType()) for v in values)]
+    return _scan(files, fields, rows_of, id_col, failures)
 
 
 def _json_value(v, s: C.Schema):
@@ -261,39 +246,23 @@ def _json_value(v, s: C.Schema):
     return v
 
 
-JSON_ROWS = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("record_index", T.LongType()),
-    T.StructField("json", T.StringType()),
-])
-
-
-def avro_json(files: DataFrame, pretty: bool = False, id_col: str = "file_id") -> DataFrame:
-    """Every record of every file as Avro JSON text under its writer schema.
+def avro_json(files: DataFrame, pretty: bool = False, id_col: str = "file_id", failures: bool = False) -> DataFrame:
+    """Every record of every file as Avro JSON text under its writer schema:
+    ``id_col``, ``record_index``, ``json``, and with ``failures`` also ``failed_file``.
 
     Fields appear in schema order; a non-null union value is wrapped in an
     object keyed by its branch's type name; a union-schema file wraps each
-    top-level record the same way. Damaged files give no rows.
+    top-level record the same way. Damaged files give no records.
     """
-    schema = T.StructType([T.StructField(id_col, files.schema[id_col].dataType)] + JSON_ROWS.fields[1:])
-    arrow = _arrow_schema(schema)
     indent = 2 if pretty else None
     seps = (",", ": ") if pretty else (",", ":")
 
-    def run(batches):
-        for fid, content in _file_batches(batches, id_col):
-            try:
-                _, writer, recs = C.decode_container(bytes(content), tagged=True)
-            except Exception:
-                continue
-            rows = [{id_col: fid, "record_index": i,
-                     "json": json.dumps(_json_value(r, writer), ensure_ascii=False, indent=indent,
-                                        separators=seps)}
-                    for i, r in enumerate(recs)]
-            yield from _chunks(rows, arrow)
+    def rows_of(writer, header):
+        return C.make_decoder(writer, C.union_branches), lambda i, record: {"record_index": i, "json": json.dumps(
+            _json_value(record, writer), ensure_ascii=False, indent=indent, separators=seps)}
 
-    ship_package(files.sparkSession)
-    return files.select(id_col, "content").mapInArrow(run, schema)
+    fields = [T.StructField("record_index", T.LongType()), T.StructField("json", T.StringType())]
+    return _scan(files, fields, rows_of, id_col, failures)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -306,6 +275,19 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.xxhash64("path").alias("file_id"), "path", "content")
 
 
+def _plain(v, s: C.Schema):
+    """A decoded (tagged) value as plain JSON, without the names of union branches, and the schema it was written with."""
+    if s.type == "union":
+        return _plain(v[2], v[1])[0], v[1]
+    if s.type == "record":
+        return {n: _plain(v[n], fs)[0] for n, fs, _, _ in s.fields}, s
+    if s.type == "array":
+        return [_plain(x, s.items)[0] for x in v], s
+    if s.type == "map":
+        return {k: _plain(x, s.values)[0] for k, x in v.items()}, s
+    return v.hex() if s.type in ("bytes", "fixed") else v, s
+
+
 def generic_scan(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """Each file read with the schema in its own header, as one table.
 
@@ -314,41 +296,17 @@ def generic_scan(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     (file_id, schema_name, record_index, record). A union-schema file's rows
     carry the label of the branch each record was written with.
     """
-    schema = T.StructType([T.StructField(id_col, files.schema[id_col].dataType),
-                           T.StructField("schema_name", T.StringType()),
-                           T.StructField("record_index", T.LongType()),
-                           T.StructField("record", T.StringType())])
-    arrow = _arrow_schema(schema)
 
-    def plain(v, s: C.Schema):
-        if s.type == "union":
-            _, branch, inner = v
-            return plain(inner, branch)[0], branch
-        if s.type == "record":
-            return {n: plain(v[n], fs)[0] for n, fs, _, _ in s.fields}, s
-        if s.type == "array":
-            return [plain(x, s.items)[0] for x in v], s
-        if s.type == "map":
-            return {k: plain(x, s.values)[0] for k, x in v.items()}, s
-        if s.type in ("bytes", "fixed"):
-            return v.hex(), s
-        return v, s
+    def rows_of(writer, header):
+        def row(i, record):
+            value, used = _plain(record, writer)
+            return {"schema_name": C.type_name(used), "record_index": i,
+                    "record": json.dumps(value, ensure_ascii=False, separators=(",", ":"))}
+        return C.make_decoder(writer, C.union_branches), row
 
-    def run(batches):
-        for fid, content in _file_batches(batches, id_col):
-            try:
-                _, writer, recs = C.decode_container(bytes(content), tagged=True)
-            except Exception:
-                continue
-            rows = []
-            for i, r in enumerate(recs):
-                value, used = plain(r, writer)
-                rows.append({id_col: fid, "schema_name": C.type_name(used), "record_index": i,
-                             "record": json.dumps(value, ensure_ascii=False, separators=(",", ":"))})
-            yield from _chunks(rows, arrow)
-
-    ship_package(files.sparkSession)
-    return files.select(id_col, "content").mapInArrow(run, schema)
+    fields = [T.StructField("schema_name", T.StringType()), T.StructField("record_index", T.LongType()),
+              T.StructField("record", T.StringType())]
+    return _scan(files, fields, rows_of, id_col, failures=False)
 
 
 WRITER_SCHEMAS = T.StructType([

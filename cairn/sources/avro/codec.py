@@ -42,6 +42,9 @@ class Schema:
     branches: list = field(default_factory=list)  # unions
     symbols: list = field(default_factory=list)   # enums
     size: int = 0                    # fixed
+    aliases: list = field(default_factory=list)   # other full names of a named type
+    field_aliases: dict = field(default_factory=dict)  # records: other names of a field
+    default: str | None = None       # enums: the symbol that stands for unknown ones
 
 
 def _full_name(name: str, namespace: str | None) -> str:
@@ -50,6 +53,10 @@ def _full_name(name: str, namespace: str | None) -> str:
     return f"{namespace}.{name}"
 
 
+def _aliases(obj: dict, full: str) -> list[str]:
+    return [_full_name(a, full.rpartition(".")[0]) for a in obj.get("aliases", [])]
+
+
 def parse_schema(text_or_obj, names: dict | None = None, namespace: str | None = None) -> Schema:
     """Parse Avro schema JSON (text or decoded object) into ``Schema`` nodes."""
     names = {} if names is None else names
@@ -78,21 +85,24 @@ def parse_schema(text_or_obj, names: dict | None = None, namespace: str | None =
     if t in ("record", "error"):
         ns = obj.get("namespace", namespace if "." not in obj["name"] else None)
         full = _full_name(obj["name"], ns)
-        node = Schema("record", name=full)
+        node = Schema("record", name=full, aliases=_aliases(obj, full))
         names[full] = node
         inner_ns = full.rsplit(".", 1)[0] if "." in full else None
         for f in obj.get("fields", []):
             node.fields.append((f["name"], parse_schema(f["type"], names, inner_ns),
                                 f.get("default"), "default" in f))
+            if f.get("aliases"):
+                node.field_aliases[f["name"]] = f["aliases"]
         return node
     if t == "enum":
         full = _full_name(obj["name"], obj.get("namespace", namespace))
-        node = Schema("enum", name=full, symbols=list(obj["symbols"]))
+        node = Schema("enum", name=full, symbols=list(obj["symbols"]), aliases=_aliases(obj, full),
+                      default=obj.get("default"))
         names[full] = node
         return node
     if t == "fixed":
         full = _full_name(obj["name"], obj.get("namespace", namespace))
-        node = Schema("fixed", name=full, size=int(obj["size"]))
+        node = Schema("fixed", name=full, size=int(obj["size"]), aliases=_aliases(obj, full))
         names[full] = node
         return node
     if t == "array":
@@ -148,6 +158,11 @@ class Reader:
         self.pos += n
         return bytes(out)
 
+    def skip(self, n: int) -> None:
+        if n < 0 or self.pos + n > len(self.buf):
+            raise AvroError("truncated data")
+        self.pos += n
+
 
 def make_decoder(s: Schema, union=None):
     """A function ``Reader -> value`` for schema ``s``.
@@ -245,15 +260,6 @@ def make_decoder(s: Schema, union=None):
     raise AvroError(f"cannot decode {t}")
 
 
-def union_members(s: Schema):
-    """Unions as Spark rows: several non-null branches become ``{"memberN": value}``
-    (N counts non-null branches), matching the struct type the scans declare."""
-    members = [i for i, b in enumerate(s.branches) if b.type != "null"]
-    if len(members) <= 1:
-        return None
-    return lambda i, v: {f"member{n}": v if m == i else None for n, m in enumerate(members)} if i in members else None
-
-
 def union_branches(s: Schema):
     """Unions as (mark, branch schema, value), for writers that must name the branch (Avro JSON)."""
     return lambda i, v: ("__branch__", s.branches[i], v)
@@ -345,23 +351,27 @@ def blocks(buf: bytes, header: Header):
         yield count, decompress(codec, data)
 
 
-def decode_container(buf: bytes, tagged: bool = False, spark_shaped: bool = False):
-    """(header, writer schema, list of records) for a whole container.
+def read_records(buf: bytes, header: Header, decode) -> list:
+    """The records of a whole container, each read by ``decode``.
 
     Raises ``AvroError`` unless every block decodes to its end with exactly its
     record count, so a damaged file yields nothing.
     """
-    header = read_header(buf)
-    schema = parse_schema(header.schema_json)
-    dec = make_decoder(schema, union_branches if tagged else union_members if spark_shaped else None)
     records = []
     for count, data in blocks(buf, header):
         r = Reader(data)
         for _ in range(count):
-            records.append(dec(r))
+            records.append(decode(r))
         if r.pos != len(data):
             raise AvroError("block has trailing bytes")
-    return header, schema, records
+    return records
+
+
+def decode_container(buf: bytes, tagged: bool = False):
+    """(header, writer schema, list of records) for a whole container."""
+    header = read_header(buf)
+    schema = parse_schema(header.schema_json)
+    return header, schema, read_records(buf, header, make_decoder(schema, union_branches if tagged else None))
 
 
 def inspect_container(buf: bytes) -> tuple[str | None, str | None, bool, int | None]:

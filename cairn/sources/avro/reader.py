@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql.datasource import DataSourceReader, InputPartition
 
 from cairn.sources.avro import codec as C
+from cairn.sources.avro.resolution import SchemaMismatch, compile_reader
 from cairn.sources.storage import filesystem_for
 
 
@@ -133,14 +134,11 @@ def read_range(part: FileRange, reader_schema: C.Schema):
                     raise
                 n = min(part.size, n * 4)
         writer = C.parse_schema(header.schema_json)
-        dec = C.make_decoder(writer, C.union_members)
-        fields = [(name, default) for name, _, default, _ in reader_schema.fields]
-        if writer.type == "record":
-            if reader_schema.name and writer.name != reader_schema.name:
-                raise C.AvroError(f"{part.path} holds {writer.name}, not {reader_schema.name}")
-            written = {name for name, *_ in writer.fields}
-            if lacking := [name for name, _, _, given in reader_schema.fields if name not in written and not given]:
-                raise C.AvroError(f"{part.path} lacks {', '.join(lacking)}, for which the reader has no default")
+        try:
+            decode = compile_reader(writer, reader_schema)
+        except SchemaMismatch as e:
+            raise SchemaMismatch(f"{part.path}: {e}") from None
+        fields = [name for name, *_ in reader_schema.fields]
         header_marker = header.end - C.SYNC_SIZE
         if part.start <= header_marker:
             marker = header_marker
@@ -158,8 +156,8 @@ def read_range(part: FileRange, reader_schema: C.Schema):
                 raise C.AvroError(f"sync marker mismatch in {part.path}")
             r = C.Reader(data)
             for _ in range(count):
-                rec = dec(r)
-                yield tuple(rec.get(name, default) for name, default in fields)
+                rec = decode(r)
+                yield tuple(rec[name] for name in fields)
             if r.pos != len(data):
                 raise C.AvroError(f"a block of {part.path} holds more than the {count} records it names")
             if marker >= part.end:
