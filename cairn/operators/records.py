@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cairn.functions.records import from_avro_json, to_avro_json
 
@@ -49,13 +48,13 @@ def sum_by_record(records: DataFrame, value: str = "left_value", out: str = "tot
             .agg(F.sum(F.col(value).cast("long")).alias(out)))
 
 
-def records_to_json(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Each row as repeatable Avro-style JSON text (wrapped unions), repeats kept."""
+def records_to_json(df: DataFrame, schema: str) -> DataFrame:
+    """Each row as repeatable Avro JSON text under an Avro record schema, repeats kept."""
     return df.select(to_avro_json(schema).alias("json"))
 
 
-def records_from_json(df: DataFrame, schema: T.StructType, col: str = "json") -> DataFrame:
-    """Decode Avro-style JSON text back into rows of ``schema``."""
+def records_from_json(df: DataFrame, schema: str, col: str = "json") -> DataFrame:
+    """Decode Avro JSON text back into rows of ``schema``."""
     return df.select(from_avro_json(F.col(col), schema).alias("_r")).select("_r.*")
 
 

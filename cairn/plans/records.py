@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn import schemas as SC
+from cairn.functions.records import from_avro_json
 from cairn.operators import joblog as J
 from cairn.operators import records as R
 from cairn.plans.io import output_dir
@@ -36,17 +37,34 @@ def sum_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def records_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = read_table(spark, tables_dir, "job_messages").select(*SC.MESSAGE_FIELDS)
-    return R.records_to_json(msgs, SC.JOB_LOG_MESSAGE)
+    return R.records_to_json(msgs, SC.AVRO_JOB_LOG_MESSAGE)
 
 
 def records_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every message as Avro JSON, then decode it back (a round trip)."""
     encoded = records_to_json(spark, tables_dir)
-    decoded = R.records_from_json(encoded, SC.JOB_LOG_MESSAGE)
+    decoded = R.records_from_json(encoded, SC.AVRO_JOB_LOG_MESSAGE)
     return decoded.select("job_id", "project_id", "job_name", "job_status", "timestamp_ms",
                           "workflow_status", "create_workflow_job_request")
 
 
+def job_summary_to_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The job summaries exported as Avro JSON text files, one record a line, and loaded back.
+
+    ``job_id`` comes from the loaded records, so a file that doesn't load fails the job.
+    """
+    out = output_dir(spark, "job_summary_to_json", out_dir)
+    summary = J.job_summary(read_table(spark, tables_dir, "job_messages"))
+    R.records_to_json(summary, SC.AVRO_JOB_SUMMARY).select("json").write.mode("overwrite").text(out)
+    return load_job_summaries(spark, out).select("job_id", "json")
+
+
+def load_job_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """Job summaries from Avro JSON text files: the typed columns, and the text of each in ``json``."""
+    lines = spark.read.text(path).select(F.col("value").alias("json"))
+    return lines.select(from_avro_json(F.col("json"), SC.AVRO_JOB_SUMMARY).alias("_r"), "json").select("_r.*", "json")
+
+
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = read_table(spark, tables_dir, "job_messages").select(
         "job_id", "project_id", "job_name", "job_status", "timestamp_ms", "workflow_status",

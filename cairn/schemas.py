@@ -91,6 +91,11 @@ AVRO_JOB_LOG_MESSAGE = (
         % (f.name, "long" if isinstance(f.dataType, T.LongType) else "string")
         for f in JOB_LOG_MESSAGE.fields)
     + "]}")
+AVRO_JOB_SUMMARY = json.dumps({"type": "record", "name": "JobSummary", "namespace": "records.jobs", "fields": [
+    *({"name": name, "type": ["null", "string"], "default": None} for name in ("project_id", "job_id", "job_name")),
+    *({"name": name, "default": None, "type": ["null", {"type": "record", "name": kind, "fields": [
+        {"name": "timestamp_ms", "type": "long"}, {"name": "status", "type": "string"}]}]}
+      for name, kind in (("job_status", "JobStatus"), ("workflow_status", "WorkflowStatus")))]})
 AVRO_WINDOW_POINTS = (
     '{"type": "record", "name": "WindowPoints", "namespace": "sessions", "fields": ['
     '{"name": "timestamps", "type": {"type": "array", "items": "long"}}, '

@@ -8,7 +8,7 @@ from cairn.operators import joblog as J
 from cairn.operators import records as R
 from cairn.operators import sessions as S
 from cairn.operators import windows as W
-from cairn.schemas import JOB_LOG_MESSAGE, LOG_ENTRY, POINT
+from cairn.schemas import AVRO_JOB_LOG_MESSAGE, JOB_LOG_MESSAGE, LOG_ENTRY, POINT
 from cairn.sources import joblog as L
 
 T0 = 1426320000000  # 2015-03-14T08:00:00Z
@@ -142,12 +142,12 @@ def test_sum_by_record_is_exact(spark):
 def test_records_json_round_trip(spark):
     rows = [m("1", "p", "é", 5, None, ""), m(None, None, None, None, None, None), m("1", "p", "é", 5, None, "")]
     df = msgs(spark, rows)
-    enc = R.records_to_json(df, JOB_LOG_MESSAGE).collect()
+    enc = R.records_to_json(df, AVRO_JOB_LOG_MESSAGE).collect()
     assert enc[0].json == enc[2].json != enc[1].json
     assert enc[1].json == ('{"project_id":null,"job_id":null,"job_name":null,"job_status":null,'
                            '"timestamp_ms":null,"workflow_status":null,"create_workflow_job_request":null}')
     assert '"timestamp_ms":{"long":5}' in enc[0].json and '"job_status":{"string":"é"}' in enc[0].json
-    back = R.records_from_json(R.records_to_json(df, JOB_LOG_MESSAGE), JOB_LOG_MESSAGE)
+    back = R.records_from_json(R.records_to_json(df, AVRO_JOB_LOG_MESSAGE), AVRO_JOB_LOG_MESSAGE)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
