@@ -28,7 +28,7 @@ def approx_distinct_per_bucket(df: DataFrame, ts_col: str, key: str, bucket_ms:
                                out_start: str, out: str) -> DataFrame:
     """Approximate distinct ``key`` values per ``bucket_ms``-aligned bucket of ``ts_col``."""
     return (df.select(floor_to(F.col(ts_col), bucket_ms).alias(out_start), key)
-            .groupBy(out_start)
+            .where(F.col(out_start).isNotNull()).groupBy(out_start)
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_never_empty(key), HLL_LG_K)).cast("double").alias(out)))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators.keyed import latest, latest_by_key, with_next
 from cairn.schemas import STATUS
-from cairn.functions.time import DAY_MS, HOUR_MS, floor_to
+from cairn.functions.time import DAY_MS, HOUR_MS, elapsed, floor_to, on_calendar
 
 
 def is_create() -> Column:
@@ -163,7 +163,7 @@ def create_only_jobs(messages: DataFrame) -> DataFrame:
 def daily_job_status(messages: DataFrame) -> DataFrame:
     """Per job and UTC day with job-status events: the day's latest status and event count."""
     ev = job_status_events(messages).withColumn("day_start_ms", floor_to(F.col("timestamp_ms"), DAY_MS))
-    return (ev.groupBy("job_id", "day_start_ms")
+    return (ev.where(F.col("day_start_ms").isNotNull()).groupBy("job_id", "day_start_ms")
             .agg(latest("timestamp_ms", "status").alias("_l"), F.count(F.lit(1)).alias("events"))
             .select("job_id", "day_start_ms", F.col("_l.timestamp_ms").alias("timestamp_ms"),
                     F.col("_l.status").alias("status"), "events"))
@@ -199,12 +199,15 @@ def job_status_durations(messages: DataFrame) -> DataFrame:
     """Per job and status, the time spent in it, and since when the current one has lasted.
 
     An event lasts until the job's next one. ``open_since_ms`` is set for the
-    status of the job's last event only: the start of its unbroken run.
+    status of the job's last event only: the start of its unbroken run. A time that
+    64 bits can't hold is the greatest that they can.
     """
     events = with_next(job_status_events(messages), "job_id", "timestamp_ms", "status")
     next_ms = F.col("next.timestamp_ms")
+    total = F.sum(elapsed(F.col("timestamp_ms"), next_ms).cast("decimal(20,0)"))
+    greatest = F.lit((1 << 63) - 1)
     spent = events.groupBy("job_id", "status").agg(
-        F.coalesce(F.sum(next_ms - F.col("timestamp_ms")), F.lit(0)).alias("duration_ms"),
+        F.coalesce(F.when(total > greatest, greatest).otherwise(total).cast("long"), F.lit(0)).alias("duration_ms"),
         F.min("timestamp_ms").alias("_first"),
         F.max(F.struct(F.col("timestamp_ms").alias("at"), F.col("status"), next_ms.alias("next"))).alias("_last"))
     # The current run began right after the last event that had another status.
@@ -237,12 +240,14 @@ def worker_demand_by_hour(messages: DataFrame) -> DataFrame:
 
     A job runs from its first to its last message. It adds its workers in the
     first hour and takes them off after the last, so a long job costs two rows
-    instead of one per hour; running sums over the hours give the demand.
+    instead of one per hour; running sums over the hours give the demand. Times
+    outside the years 1 to 9999 don't say when a job runs.
     """
     text = F.col("create_workflow_job_request")
     asked = F.when(_request(text).isNotNull(), F.struct("timestamp_ms", text.alias("request")))
     jobs = (_keyed(messages).groupBy("job_id")
-            .agg(F.min("timestamp_ms").alias("first"), F.max("timestamp_ms").alias("last"), F.max(asked).alias("asked"))
+            .agg(F.min(on_calendar(F.col("timestamp_ms"))).alias("first"),
+                 F.max(on_calendar(F.col("timestamp_ms"))).alias("last"), F.max(asked).alias("asked"))
             .where(F.col("first").isNotNull() & F.col("asked").isNotNull()))
     pools = F.try_variant_get(F.try_parse_json("asked.request"), "$.job.environment.worker_pools", "array<variant>")
     per_type = (jobs.select("job_id", "first", "last", F.explode(pools).alias("pool"))
@@ -260,5 +265,7 @@ def worker_demand_by_hour(messages: DataFrame) -> DataFrame:
     return (by_hour.select("machine_type", "hour", F.lead("hour").over(in_order).alias("until"),
                            F.sum("jobs").over(so_far).alias("jobs"), F.sum("workers").over(so_far).alias("workers"))
             .where("jobs > 0")
-            .select(F.explode(F.sequence("hour", F.col("until") - HOUR_MS, F.lit(HOUR_MS))).alias("hour_start_ms"),
-                    "machine_type", "jobs", "workers"))
+            # A demand may last for millions of hours: first cut into stretches, so that no list of hours is long.
+            .select("*", F.explode(F.sequence("hour", F.col("until") - HOUR_MS, F.lit(1000 * HOUR_MS))).alias("from"))
+            .select(F.explode(F.sequence("from", F.least(F.col("from") + 999 * HOUR_MS, F.col("until") - HOUR_MS),
+                                         F.lit(HOUR_MS))).alias("hour_start_ms"), "machine_type", "jobs", "workers"))

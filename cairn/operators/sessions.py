@@ -100,7 +100,7 @@ def daily_active_sessions(entries: DataFrame, key: str = "session_id") -> DataFr
     """
     per = (entries.select(floor_to(F.col("timestamp_ms"), DAY).alias("day_start_ms"), key,
                           "session_start")
-           .groupBy("day_start_ms", key)
+           .where(F.col("day_start_ms").isNotNull()).groupBy("day_start_ms", key)
            .agg(F.count(F.lit(1)).alias("n"),
                 F.max(F.col("session_start").cast("int")).alias("started")))
     return per.groupBy("day_start_ms").agg(

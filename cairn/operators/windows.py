@@ -15,16 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.time import floor_to, iso_ms
+from cairn.functions.time import floor_to, iso_ms, on_calendar
 
 def _interval(ms: int) -> str:
     return f"{ms} milliseconds"
 
 
 def event_time(ms: Column | str) -> Column:
-    """An epoch-millisecond column as event time."""
+    """An epoch-millisecond column as event time; null outside the years 1 to 9999."""
     ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_millis(ms)
+    return F.timestamp_millis(on_calendar(ms))
 
 
 def window_column(ts: Column, duration_ms: int, period_ms: int) -> Column:
@@ -41,22 +41,20 @@ def assign_windows(df: DataFrame, ts_col: str, duration_ms: int, period_ms: int,
     Adds ``start``/``end`` as epoch milliseconds. Window starts are computed
     on 64-bit integers: the latest start is ``t - pmod(t, period)`` and the
     row is copied to the ``ceil(duration / period)`` starts before it that
-    still cover ``t``.
+    still cover ``t``. Windows with a bound that 64 bits can't hold are left out.
     """
     if duration_ms <= 0 or period_ms <= 0:
         raise ValueError("window duration and period must be positive")
     latest = floor_to(F.col(ts_col), period_ms)
     if period_ms >= duration_ms:
         # One window per row at most; rows in the gaps belong to none.
-        out = df.withColumn(start, latest).withColumn(end, latest + F.lit(duration_ms))
-        if period_ms > duration_ms:
-            out = out.where(F.col(ts_col) < F.col(end))
-        return out
+        out = df.withColumn(start, latest).withColumn(end, F.try_add(latest, F.lit(duration_ms)))
+        return out.where(F.col(ts_col) < F.col(end))
     copies = -(-duration_ms // period_ms)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), lambda k: latest - k * F.lit(period_ms))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), lambda k: F.try_subtract(latest, k * F.lit(period_ms)))
     return (df.withColumn(start, F.explode(starts))
-            .where(F.col(ts_col) < F.col(start) + F.lit(duration_ms))
-            .withColumn(end, F.col(start) + F.lit(duration_ms)))
+            .withColumn(end, F.try_add(F.col(start), F.lit(duration_ms)))
+            .where(F.col(ts_col) < F.col(end)))
 
 
 def window_points(points: DataFrame, duration_ms: int, period_ms: int,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.functions.time import elapsed
 from cairn.operators import approx as A
 from cairn.operators import sessions as S
 from cairn.operators import windows as W
@@ -72,7 +73,7 @@ def approx_distinct_sessions_per_window(spark: SparkSession, tables_dir: str) ->
 
 def approx_session_span_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = S.build_session(_entries(spark, tables_dir))
-    spans = s.select((F.col("end_time") - F.col("start_time")).alias("span_ms"))
+    spans = s.select(elapsed(F.col("start_time"), F.col("end_time")).alias("span_ms"))
     return A.quantiles(spans, "span_ms", [0.5, 0.9, 0.99])
 
 

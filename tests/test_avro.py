@@ -264,3 +264,17 @@ def test_archive_upgrade_keeps_every_message(spark, sf001, tmp_path):
     assert want.count() > 0
     assert multiset(got.collect()) == multiset(want.collect())
     assert P.avro_archive_upgrade(spark, sf001, str(tmp_path / "none"), pattern="*.txt").count() == 0
+
+
+def test_generic_scan_matches_brute_force(spark, sf001):
+    want = []
+    for fid, content in duckdb.sql(f"SELECT file_id, content FROM '{sf001}/avro_files.parquet'").fetchall():
+        try:
+            _, schema, records = C.decode_container(bytes(content))
+        except C.AvroError:
+            continue
+        branch = {"left_value": "records.Left", "right_value": "records.Right"}
+        for i, record in enumerate(records):
+            name = branch[next(iter(record))] if schema.type == "union" else schema.name
+            want.append((fid, name, i, json.dumps(record, ensure_ascii=False, separators=(",", ":"))))
+    assert sorted(map(tuple, P.avro_scan_generic(spark, sf001).collect())) == sorted(want) and want

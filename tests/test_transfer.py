@@ -74,3 +74,10 @@ def test_in_place_copies_go_to_the_requested_destination(spark, tmp_path):
     rows = P.bulk_transfer(spark, f"{tmp_path}/tables", f"{tmp_path}/run", in_place=True).collect()
     assert [r.status for r in rows] == ["copied"]
     assert (tmp_path / "wanted" / "x.bin").read_bytes() == b"abc"
+
+
+def test_hosts_match_ignoring_ascii_case_only(spark):
+    requests = spark.createDataFrame([(1, "ftp://KELVIN/d/"), (2, "ftp://Kelvin/d")], "request_id long, source_uri string")
+    files = spark.createDataFrame([("kelvin", "/d/a", False, 1), ("KelviN", "/d/b", False, 1)],
+                                  "server string, path string, is_dir boolean, size_bytes long")
+    assert sorted((r.request_id, r.path) for r in X.file_listing(requests, files).collect()) == [(1, "/d/a"), (2, "/d/b")]
