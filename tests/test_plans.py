@@ -1,10 +1,12 @@
 """Physical plans: one shuffle for the summary and the sessions, filters and
 column pruning at the scan, and no Python stage in the built-in operators."""
 
+import glob
 import json
+import os
 from datetime import datetime
 
-from cairn.plans import joblog, sessions
+from cairn.plans import joblog, sessions, summary_table
 from cairn.plans.summary_table import fold_changes, merge_lines, read_quarantine, read_summary
 from cairn.schemas import LOG_LINE
 
@@ -88,3 +90,17 @@ def test_summary_without_valid_or_without_bad_lines(spark, tmp_path):
         table = str(tmp_path / name)
         merge_lines(table, lines, "1")
         assert (read_summary(spark, table).count(), read_quarantine(spark, table).count()) == counts
+
+
+def test_folded_files_are_not_opened_and_folds_stay_few(spark, tmp_path):
+    table = str(tmp_path / "summary")
+    for day in range(9):
+        merge_lines(table, spark.createDataFrame([_line(day, f"j{day % 5}", "abcdefghi"[day], day)], LOG_LINE), str(day))
+        fold_changes(spark, table, settled="0 seconds")
+    want = {"j0": "f", "j1": "g", "j2": "h", "j3": "i", "j4": "e"}
+    for path in glob.glob(f"{table}/changes/batch=*/*.parquet"):
+        with open(path, "wb") as file:  # no longer readable, and made to look as old as it was
+            file.write(b"damaged")
+        os.utime(path, (1, 1))
+    assert {r.job_id: r.job_status.status for r in read_summary(spark, table).collect()} == want
+    assert [(f.first, f.last) for f in summary_table._folds(table)] == [(1, 8), (9, 9)]
