@@ -38,14 +38,14 @@ def _glob_regex(glob: Column) -> Column:
     return F.concat(F.lit("(?s)\\A\\Q"), F.replace(glob, F.lit("*"), F.lit("\\E.*\\Q")), F.lit("\\E\\z"))
 
 
-def _host(name: Column) -> Column:
+def host_name(name: Column) -> Column:
     """A host name with only A-Z in lower case."""
     return F.translate(name, ascii_uppercase, ascii_lowercase)
 
 
 def parse_requests(requests: DataFrame, uri: str = "source_uri") -> DataFrame:
     """Adds ``_host`` (lower case), ``_dir`` and ``_pattern`` (regex or null)."""
-    host = _host(F.regexp_extract(F.col(uri), _URI, 1))
+    host = host_name(F.regexp_extract(F.col(uri), _URI, 1))
     path = F.regexp_extract(F.col(uri), _URI, 2)
     last = _basename(path)
     has_glob = F.instr(last, "*") > 0
@@ -62,7 +62,7 @@ def file_listing(requests: DataFrame, remote_files: DataFrame) -> DataFrame:
     """
     req = parse_requests(requests).select("request_id", "_host", "_dir", "_pattern")
     entries = (remote_files.select("server", "path", "is_dir", "size_bytes")
-               .withColumn("_host", _host(F.col("server"))).withColumn("_dir", _dirname(F.col("path")))
+               .withColumn("_host", host_name(F.col("server"))).withColumn("_dir", _dirname(F.col("path")))
                .withColumn("_base", _basename(F.col("path"))))
     joined = req.join(entries, ["_host", "_dir"])
     matched = joined.where(F.col("_pattern").isNull() | F.expr("_base rlike _pattern"))
@@ -91,7 +91,7 @@ def listing_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """
     def files(listing: DataFrame, side: str) -> DataFrame:
         return listing.where(~F.col("is_dir")).select(
-            _host(F.col("server")).alias("server"), "path",
+            host_name(F.col("server")).alias("server"), "path",
             F.struct("modified_ms", "size_bytes").alias(side))
 
     found = (files(earlier, "old").unionByName(files(later, "new"), allowMissingColumns=True)

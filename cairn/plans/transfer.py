@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators import ranges as R
 from cairn.operators import transfer as X
 from cairn.plans.io import output_dir
 from cairn.tables import read_table
@@ -102,3 +103,55 @@ def transfer_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     req, _ = _inputs(spark, tables_dir)
     results, manifest = run_transfer(spark, tables_dir, out_dir, max_passes=1)
     return X.transfer_report(req, manifest, results)
+
+
+def transfer_incremental(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The copy requests run again, fetching only what is new or changed since ``earlier_listing``.
+
+    Unchanged files aren't fetched and their destinations aren't touched.
+    """
+    req, remote = _inputs(spark, tables_dir)
+    out = output_dir(spark, "transfer_incremental", out_dir)
+    plan = X.copy_plan(X.transfer_manifest(X.file_listing(req, remote), req))
+    changed = transfer_listing_changes(spark, tables_dir).select(F.col("server").alias("_s"), F.col("path").alias("_p"))
+    same = (X.host_name(F.col("server")) == F.col("_s")) & (F.col("source_path") == F.col("_p"))
+    settled = plan.where(~F.col("clash")).join(changed, same, "left_anti")
+    due = plan.where("clash").unionByName(plan.where(~F.col("clash")).join(changed, same, "left_semi"))
+    copied = X.bulk_copy(due, remote.where(~F.col("is_dir")).select("server", "path", "content"), f"{out}/dest")
+    results = copied.select(*R.KEYS, "status", "bytes").unionByName(
+        settled.select(*R.KEYS, F.lit("unchanged").alias("status"), F.lit(0).cast("long").alias("bytes")))
+    results.write.mode("overwrite").parquet(f"{out}/results")
+    return spark.read.schema(results.schema).parquet(f"{out}/results")
+
+
+def files_to_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files that the requests copy, with size, version and digest of each."""
+    req, remote = _inputs(spark, tables_dir)
+    plan = X.copy_plan(X.transfer_manifest(X.file_listing(req, remote), req)).where(~F.col("clash")).drop("clash")
+    found = remote.where(~F.col("is_dir") & F.col("content").isNotNull()).select(
+        "server", F.col("path").alias("source_path"), F.octet_length("content").cast("long").alias("bytes"),
+        R.source_version(F.col("size_bytes"), F.col("modified_ms")).alias("version"), F.sha2("content", 256).alias("sha256"))
+    return plan.join(found, ["server", "source_path"]).select(*R.KEYS, "version", "bytes", "sha256")
+
+
+def transfer_in_ranges(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       range_bytes: int = 64 << 20) -> DataFrame:
+    """Copy the requested files in ranges, fetching only those that ``out_dir`` doesn't hold yet.
+
+    Run it again with the same ``out_dir`` after it was stopped, or later for what has changed since.
+    """
+    out = output_dir(spark, "transfer_in_ranges", out_dir)
+    store = read_table(spark, tables_dir, "remote_files").where(~F.col("is_dir")).select("server", "path", "content")
+    files = files_to_copy(spark, tables_dir)
+    missing = R.missing_ranges(R.plan_ranges(files, range_bytes), f"{out}/staging")
+    missing.write.mode("overwrite").parquet(f"{out}/missing")  # looked up once, before any range is written
+    missing = spark.read.schema(missing.schema).parquet(f"{out}/missing")
+    fetched = R.fetch_ranges(missing, store, range_bytes, f"{out}/staging")
+    fetched.write.mode("overwrite").parquet(f"{out}/fetched")
+    fetched = spark.read.schema(fetched.schema).parquet(f"{out}/fetched")
+    shown = R.assemble_files(files, range_bytes, f"{out}/staging", f"{out}/dest")
+    results = (shown.join(fetched.groupBy(*R.KEYS).agg(F.sum("length").alias("fetched_bytes")), R.KEYS, "left")
+               .select(*R.KEYS, "bytes", F.ceil(F.col("bytes") / range_bytes).cast("long").alias("ranges"),
+                       F.coalesce("fetched_bytes", F.lit(0)).cast("long").alias("fetched_bytes"), "sha256"))
+    results.write.mode("overwrite").parquet(f"{out}/results")
+    return spark.read.schema(results.schema).parquet(f"{out}/results")

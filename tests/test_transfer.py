@@ -81,3 +81,34 @@ def test_hosts_match_ignoring_ascii_case_only(spark):
     files = spark.createDataFrame([("kelvin", "/d/a", False, 1), ("KelviN", "/d/b", False, 1)],
                                   "server string, path string, is_dir boolean, size_bytes long")
     assert sorted((r.request_id, r.path) for r in X.file_listing(requests, files).collect()) == [(1, "/d/a"), (2, "/d/b")]
+
+
+def test_ranges_are_fetched_once_and_again_when_the_source_changes(spark, tmp_path):
+    """Two servers' files made up for the test; one changes between the second and the third run."""
+    def tables(name, second):
+        folder = str(tmp_path / name)
+        files = [("h", "/d/a", False, 2500, 1, bytes(range(250)) * 10), ("h", "/d/b", False, len(second), len(second), second),
+                 ("h", "/d/gone", False, 5, 1, None), ("h", "/d/empty", False, 0, 1, b"")]
+        spark.createDataFrame(files, "server string, path string, is_dir boolean, size_bytes long, modified_ms long, content binary"
+                              ).write.parquet(f"{folder}/remote_files.parquet")
+        spark.createDataFrame([(1, "ftp://h/d/", "file:///x")], "request_id long, source_uri string, dest_uri string"
+                              ).write.parquet(f"{folder}/transfer_requests.parquet")
+        return folder
+
+    out, old, new = str(tmp_path / "out"), tables("old", b"b" * 900), tables("new", b"c" * 1001)
+    runs = [{r.source_path: (r.bytes, r.ranges, r.fetched_bytes) for r in P.transfer_in_ranges(spark, t, out, 1000).collect()}
+            for t in (old, old, new)]
+    assert runs[0] == {"/d/a": (2500, 3, 2500), "/d/b": (900, 1, 900), "/d/empty": (0, 0, 0)}
+    assert runs[1] == {"/d/a": (2500, 3, 0), "/d/b": (900, 1, 0), "/d/empty": (0, 0, 0)}
+    assert runs[2] == {"/d/a": (2500, 3, 0), "/d/b": (1001, 2, 1001), "/d/empty": (0, 0, 0)}
+    with open(f"{out}/dest/x/b", "rb") as file:
+        assert file.read() == b"c" * 1001
+    assert sorted(os.listdir(f"{out}/dest/x")) == ["a", "b", "empty"]
+
+
+def test_incremental_run_copies_what_changed(spark, sf001, tmp_path):
+    got = {tuple(r)[:3]: (r.status, r.bytes) for r in P.transfer_incremental(spark, sf001, str(tmp_path)).collect()}
+    full = {tuple(r)[:3]: (r.status, r.bytes) for r in P.bulk_transfer(spark, sf001).collect()}
+    changed = {(r.server, r.path) for r in P.transfer_listing_changes(spark, sf001).collect()}
+    want = {k: v if v[0] == "clash" or (k[0].lower(), k[1]) in changed else ("unchanged", 0) for k, v in full.items()}
+    assert got == want and {s for s, _ in got.values()} >= {"unchanged", "copied"}
