@@ -23,6 +23,11 @@ def floor_to(ms: Column, size_ms: int) -> Column:
     return F.try_subtract(ms, F.pmod(ms, F.lit(size_ms)))
 
 
+def bucket_number(ms: str, size_ms: int) -> Column:
+    """Which size-aligned bucket holds the times of column ``ms``, counted from the epoch; never beyond 64 bits."""
+    return F.expr(f"{ms} DIV {size_ms} - CAST({ms} % {size_ms} < 0 AS INT)")
+
+
 def elapsed(since: Column, until: Column) -> Column:
     """``until - since``, or the nearest 64-bit number."""
     beyond = F.when(since < until, F.lit(_GREATEST)).when(since > until, F.lit(_LEAST))

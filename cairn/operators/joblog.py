@@ -269,3 +269,48 @@ def worker_demand_by_hour(messages: DataFrame) -> DataFrame:
             .select("*", F.explode(F.sequence("hour", F.col("until") - HOUR_MS, F.lit(1000 * HOUR_MS))).alias("from"))
             .select(F.explode(F.sequence("from", F.least(F.col("from") + 999 * HOUR_MS, F.col("until") - HOUR_MS),
                                          F.lit(HOUR_MS))).alias("hour_start_ms"), "machine_type", "jobs", "workers"))
+
+
+def failed_job_tails(failed: DataFrame, messages: DataFrame, count: int = 10) -> DataFrame:
+    """For each row of ``failed(job_id, failed_ms)`` its job's last ``count`` log messages, oldest first.
+
+    ``messages`` has line_id, job_id, timestamp_ms, severity and message. Every task
+    ranks its own rows first and passes on a few for each job, however long its log.
+    Rows that repeat a line id are one message.
+    """
+    latest_first = Window.partitionBy("job_id").orderBy(F.desc("timestamp_ms"), F.desc("line_id"))
+    last = (messages.withColumn("_rank", F.dense_rank().over(latest_first)).where(F.col("_rank") <= count)
+            .dropDuplicates(["job_id", "line_id"]))
+    entry = F.struct("timestamp_ms", "line_id", "severity", "message")
+    tails = last.groupBy("job_id").agg(F.sort_array(F.collect_list(entry)).alias("tail"))
+    shown = F.transform(F.coalesce("tail", F.array()), lambda m: F.struct(
+        m["timestamp_ms"].alias("timestamp_ms"), m["severity"].alias("severity"), m["message"].alias("message")))
+    return failed.join(tails, "job_id", "left").select("job_id", "failed_ms", shown.alias("tail"))
+
+
+def job_summary_history(messages: DataFrame) -> DataFrame:
+    """Per job, each span of time in which its job status and its workflow status stayed the same.
+
+    ``valid_to_ms`` is the start of the job's next span, null for the current one.
+    Events are carried forward within panes of a day, and the panes' last statuses
+    from one to the next, so no task has to sort all events of a hot job.
+    """
+    nothing = F.lit(None).cast("string")
+    events = (job_status_events(messages).withColumn("workflow", nothing)
+              .unionByName(workflow_status_events(messages).withColumnRenamed("status", "workflow").withColumn("status", nothing)))
+    moments = (events.groupBy("job_id", "timestamp_ms").agg(F.max("status").alias("status"), F.max("workflow").alias("workflow"))
+               .withColumn("_pane", F.col("timestamp_ms") - F.col("timestamp_ms") % DAY_MS))
+    kinds = ("status", "workflow")
+    last = lambda kind: F.max(F.when(F.col(kind).isNotNull(), F.struct("timestamp_ms", kind)))[kind]
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    panes = moments.groupBy("job_id", "_pane").agg(*(last(k).alias(f"_last_{k}") for k in kinds))
+    by_pane = earlier.partitionBy("job_id").orderBy("_pane")
+    carried = panes.select("job_id", "_pane", *(F.last(f"_last_{k}", ignorenulls=True).over(by_pane).alias(f"_before_{k}") for k in kinds))
+    in_pane = earlier.partitionBy("job_id", "_pane").orderBy("timestamp_ms")
+    before = {k: F.coalesce(F.last(k, ignorenulls=True).over(in_pane), F.col(f"_before_{k}")) for k in kinds}
+    states = moments.join(carried, ["job_id", "_pane"]).select(
+        "job_id", "timestamp_ms", F.struct(*(before[k].alias(k) for k in kinds)).alias("_before"),
+        F.struct(*(F.coalesce(F.col(k), before[k]).alias(k) for k in kinds)).alias("state"))
+    spans = with_next(states.where(F.col("state") != F.col("_before")), "job_id", "timestamp_ms", "state")
+    return spans.select("job_id", F.col("timestamp_ms").alias("valid_from_ms"), F.col("next.timestamp_ms").alias("valid_to_ms"),
+                        F.col("state.status").alias("job_status"), F.col("state.workflow").alias("workflow_status"))

@@ -8,12 +8,12 @@ going to the greatest status with null lowest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.keyed import with_next
 from cairn.operators.windows import assign_windows
-from cairn.functions.time import floor_to
+from cairn.functions.time import bucket_number, floor_to
 
 DAY = 86_400_000
 
@@ -119,3 +119,28 @@ def session_status_flow(entries: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("transitions")))
     return (per_session.groupBy("status", "next_status")
             .agg(F.sum("transitions").alias("transitions"), F.count(F.lit(1)).alias("sessions")))
+
+
+def peak_open_sessions(sessions: DataFrame) -> DataFrame:
+    """Per day on which a session started, the most that were open at once and when that was first so.
+
+    ``sessions`` has start_time and end_time, both included. A session adds one at
+    its start and takes it off after its end. These changes are summed by day, then by
+    minute of the day, then within the minute, so that no task has to go through all of them.
+    """
+    start = sessions.select(F.col("start_time").alias("at"), F.lit(1).alias("change"))
+    end = sessions.select(F.try_add("end_time", F.lit(1)).alias("at"), F.lit(-1).alias("change"))
+    midnight = sessions.select(floor_to(F.col("start_time"), DAY).alias("at"), F.lit(0).alias("change"))  # what earlier days left open
+    moments = (start.union(end).union(midnight).where("at IS NOT NULL").groupBy("at").agg(F.sum("change").alias("change"), F.max("change").alias("_starts"))
+               .select("*", bucket_number("at", DAY).alias("day"), bucket_number("at", 60_000).alias("minute")))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("day", "minute").agg(F.sum("change").alias("change"))
+    days = (moments.groupBy("day").agg(F.sum("change").alias("change"), F.max("_starts").alias("_starts"))
+            .select("day", "_starts", F.coalesce(F.sum("change").over(earlier.orderBy("day")), F.lit(0)).alias("_open")))  # one row a day
+    in_day = F.coalesce(F.sum("change").over(earlier.partitionBy("day").orderBy("minute")), F.lit(0))
+    in_minute = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
+    inside = (moments.withColumn("_inside", in_minute)
+              .join(minutes.select("minute", in_day.alias("_so_far")), "minute")
+              .groupBy("day").agg(F.max(F.struct((F.col("_so_far") + F.col("_inside")).alias("more"), (-1 - F.col("at")).alias("before"))).alias("_peak")))
+    return (days.where("_starts > 0").join(inside, "day")
+            .select("day", (F.col("_open") + F.col("_peak.more")).alias("peak_sessions"), (-1 - F.col("_peak.before")).alias("peak_ms")))

@@ -180,3 +180,18 @@ def approx_distinct_jobs_per_hour(spark: SparkSession, tables_dir: str) -> DataF
 def approx_heavy_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs producing at least 1% of all log lines with a job id, and their line counts."""
     return A.heavy_hitters(_parsed_keyed(spark, tables_dir), "job_id", 0.01, "lines")
+
+
+def failed_job_log_tails(spark: SparkSession, tables_dir: str, status: str = "JOB_STATE_FAILED", count: int = 10) -> DataFrame:
+    """For every job whose latest status is ``status``, the last messages in its log."""
+    lines = _lines(spark, tables_dir)
+    latest = J.latest_job_status(L.parse_lines(lines, keep=[])).where(F.col("status") == status)
+    parsed = L.with_parsed(lines, more=("severity", "message")).where("_ok")
+    messages = (parsed.select("line_id", "_m.job_id", L.whole_ms(F.col("_m.timestamp_ms")).alias("timestamp_ms"), "_m.severity", "_m.message")
+                .where("job_id IS NOT NULL AND timestamp_ms IS NOT NULL AND message IS NOT NULL"))
+    return J.failed_job_tails(latest.select("job_id", F.col("timestamp_ms").alias("failed_ms")), messages, count)
+
+
+def job_summary_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each job had which job and workflow status, written as a table."""
+    return write_table(spark, J.job_summary_history(_messages(spark, tables_dir)), "job_summary_history", out_dir)

@@ -125,3 +125,8 @@ def window_report(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     report = spark.read.parquet(f"{out}/table")
     report.orderBy("max_timestamp").select("line").write.mode("overwrite").text(f"{out}/text")
     return report
+
+
+def peak_open_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the most sessions open at the same moment."""
+    return S.peak_open_sessions(S.build_session(_entries(spark, tables_dir)))

@@ -45,7 +45,7 @@ def folders(spark, tmp_path_factory):
     joblog.worker_demand_by_hour, joblog.job_summary_upsert, joblog.job_status_history, sessions.sliding_sessions,
     sessions.tumbling_sessions, sessions.session_count_per_window, sessions.daily_active_sessions, sessions.window_assignment,
     sessions.approx_distinct_sessions_per_window, sessions.window_points, sessions.window_report,
-    sessions.tumbling_window_points, sessions.gapped_window_points, sessions.window_point_counts, sessions.build_session,
+    joblog.job_summary_history, sessions.tumbling_window_points, sessions.gapped_window_points, sessions.window_point_counts, sessions.build_session,
 ], ids=lambda job: job.__name__)
 def test_other_rows_stay_the_same(spark, folders, job):
     usual, extreme = ({canon(r) for r in job(spark, folder).collect()} for folder in folders)
@@ -70,3 +70,10 @@ def test_times_beyond_64_bits_and_the_calendar(spark):
     df = spark.createDataFrame([(LEAST, GREATEST), (GREATEST, LEAST), (3, 5)], "a long, b long")
     assert [r[0] for r in df.select(elapsed(F.col("a"), F.col("b"))).collect()] == [GREATEST, LEAST, 2]
     assert [r[0] for r in df.select(iso_ms(F.col("a"))).collect()] == [str(LEAST), str(GREATEST), "1970-01-01T00:00:00.003Z"]
+
+
+def test_sessions_open_for_ever_count_on_every_day(spark, folders):
+    usual, extreme = ({r.day: r for r in sessions.peak_open_sessions(spark, folder).collect()} for folder in folders)
+    day = NOW // 86_400_000
+    assert (usual[day].peak_sessions, extreme[day].peak_sessions, extreme[day].peak_ms) == (1, 2, usual[day].peak_ms)
+    assert len(extreme) == len(usual) + 1
