@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = near_duplicate_groups(docs, shingle=4, radius=4)
     dropped = saved(groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
                     .filter("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
