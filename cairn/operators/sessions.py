@@ -8,6 +8,8 @@ going to the greatest status with null lowest.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from cairn.functions.time import bucket_number, floor_to
 DAY = 86_400_000
 
 
-def _session_aggs(ts: str, status: str, start: str) -> list[Column]:
+def session_aggregates(ts: str, status: str, start: str) -> list[Column]:
+    """What a group's session needs of its entries. Results for parts of a group can be merged."""
     return [
         F.min(ts).alias("start_time"),
         F.max(F.struct(F.col(ts).alias("t"), F.col(status).alias("s"))).alias("_last"),
@@ -36,7 +39,7 @@ def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
 def build_session(entries: DataFrame, key: str = "session_id", ts: str = "timestamp_ms",
                   status: str = "status", start: str = "session_start") -> DataFrame:
     """One session row per id with a start entry, over all its entries."""
-    agg = entries.groupBy(key).agg(*_session_aggs(ts, status, start))
+    agg = entries.groupBy(key).agg(*session_aggregates(ts, status, start))
     return _finish(agg, [key]).drop("entries")
 
 
@@ -53,18 +56,29 @@ def windowed_sessions(entries: DataFrame, duration_ms: int, period_ms: int,
     Both steps aggregate partially before their shuffle, so a hot session is
     reduced map-side.
     """
-    from math import gcd
     pane = gcd(duration_ms, period_ms)
     panes = (entries.select(key, ts, status, start, floor_to(F.col(ts), pane).alias("_pane"))
-             .groupBy(key, "_pane").agg(*_session_aggs(ts, status, start)))
+             .groupBy(key, "_pane").agg(*session_aggregates(ts, status, start)))
+    out = sessions_of_panes(panes, duration_ms, period_ms, key)
+    return out if with_entries else out.drop("entries")
+
+
+def sessions_of_panes(panes: DataFrame, duration_ms: int, period_ms: int, key: str = "session_id",
+                      closed: Column | None = None) -> DataFrame:
+    """The sessions of all windows, or of those where ``closed`` holds, from entries reduced to panes.
+
+    ``panes`` has the key, the start of the pane (``_pane``) and ``session_aggregates``
+    over its entries.
+    """
     # Shuffled by session before the fan-out, the windows' aggregate needs no shuffle of its many rows.
     w = assign_windows(panes.repartition(key), "_pane", duration_ms, period_ms)
+    if closed is not None:
+        w = w.where(closed)
     agg = w.groupBy(key, "window_start_ms", "window_end_ms").agg(
         F.min("start_time").alias("start_time"), F.max("_last").alias("_last"),
         F.max("_started").alias("_started"), F.sum("entries").alias("entries"))
-    out = _finish(agg, [key, "window_start_ms", "window_end_ms"])
-    cols = [key, "window_start_ms", "window_end_ms", "status", "start_time", "end_time"]
-    return out.select(*cols, *(["entries"] if with_entries else []))
+    return _finish(agg, [key, "window_start_ms", "window_end_ms"]).select(
+        key, "window_start_ms", "window_end_ms", "status", "start_time", "end_time", "entries")
 
 
 def entries_by_session(entries: DataFrame, key: str = "session_id") -> DataFrame:
